@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import first_token
 from starloom.operators.joins import bounded_broadcast
+from starloom.operators.ranking import POSITION, global_positions
 from starloom.schema import DimensionSpec
 
 _MEMBER = "_member"
@@ -50,33 +51,11 @@ def max_key(dim: DataFrame, surrogate_key: str) -> int:
 def assign_keys(members: DataFrame, natural_key: str, surrogate_key: str, base: int) -> DataFrame:
     """Number members ``base + 1, base + 2, ...`` in binary order of the id.
 
-    No step holds all members in one task: the members are range-partitioned
-    by id and sorted within each partition, the partition sizes (one small row
-    per partition) are brought to the driver to give each partition its
-    starting key, and each row adds its position inside its partition. The
-    sorted partitions are checkpointed first, so the sampled range boundaries
-    and hence the keys stay fixed if a task is retried.
+    The numbering is a global position in id order computed without a
+    single-task window (see ``starloom.operators.ranking``).
     """
-    spark = members.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = members.repartitionByRange(parts, F.col(natural_key)).sortWithinPartitions(natural_key).checkpoint(eager=True)
-    # monotonically_increasing_id is (partition index << 33) + position in it.
-    numbered = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
-        "*", F.shiftright("_mid", 33).alias("_pid"), F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos")
-    )
-    sizes = sorted(
-        (r["_pid"], r["n"]) for r in numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    offsets, running = [], base
-    for pid, n in sizes:
-        offsets.append((pid, running))
-        running += n
-    offset_df = spark.createDataFrame(offsets, "_pid long, _offset long")
-    return (
-        numbered.join(F.broadcast(offset_df), "_pid")
-        .withColumn(surrogate_key, F.col("_offset") + F.col("_pos") + F.lit(1))
-        .drop("_mid", "_pid", "_pos", "_offset")
-    )
+    ranked = global_positions(members, [F.col(natural_key).asc()])
+    return ranked.withColumn(surrogate_key, F.col(POSITION) + F.lit(base + 1)).drop(POSITION)
 
 
 def upsert_dimension(stored: DataFrame, members: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -23,7 +23,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -171,6 +171,19 @@ class Warehouse:
         listed in ``retire``, which are removed in the same commit. The part
         column is not stored in the files.
         """
+        records = self.stage_parts(table, df, part_column, retire)
+        self.commit(records)
+        return sorted(r[1] for r in records if r[3] is not None)
+
+    def stage_parts(
+        self,
+        table: str,
+        df: DataFrame,
+        part_column: str,
+        retire: list[str] = (),
+    ) -> list[tuple[str, str, int, str | None]]:
+        """Write ``df`` split by ``part_column`` without publishing it; returns
+        the commit records, so several tables can be published together."""
         version = self.next_version(table)
         path = self._version_dir(table, version)
         (
@@ -181,29 +194,25 @@ class Warehouse:
             .parquet(path)
         )
         written = self._written_parts(path)
-        records = [(table, p, version, f"{path}/{PART_COLUMN}={folder_name(p)}") for p in written]
+        records = [(table, p, version, f"{path}/{PART_COLUMN}={segment}") for p, segment in written.items()]
         records += [(table, p, version, None) for p in retire if p not in written]
-        self.commit(records)
-        return sorted(written)
+        return records
+
+    def _written_parts(self, path: str) -> dict[str, str]:
+        """Part values written under ``path`` and their folder names.
 
-    def _written_parts(self, path: str) -> set[str]:
-        # The file listing Spark makes for planning names every part folder,
-        # so no data is read to learn which parts were written.
+        The file listing Spark makes for planning names every part folder, so
+        no data is read to learn which parts were written. Spark escapes
+        special characters of a value in its folder name as %XX, and the
+        listing gives URIs, which escape that folder name once more.
+        """
         try:
             files = self.spark.read.parquet(path).inputFiles()
         except AnalysisException:
-            return set()
+            return {}
         marker = f"/{PART_COLUMN}="
-        parts = set()
+        parts = {}
         for f in files:
-            segment = f[f.index(marker) + len(marker):].split("/", 1)[0]
-            parts.add(_unescape_partition_value(segment))
+            folder = unquote(f[f.index(marker) + len(marker):].split("/", 1)[0])
+            parts[unquote(folder)] = folder
         return parts
-
-
-def _unescape_partition_value(segment: str) -> str:
-    # Spark escapes partition folder names with %XX; our part values are
-    # digits and the letters of 'none', which need no escape.
-    from urllib.parse import unquote
-
-    return unquote(segment)

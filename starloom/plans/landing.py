@@ -95,8 +95,11 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame)
     rejected = parsed.where(F.col("kind") == REJECTED)
     deliveries = parsed.select(*DELIVERY, FOLDER).distinct()
     records = []
-    records += wh.stage_parts(INGESTED_TABLE, merged(INGESTED_TABLE, INGESTED_SCHEMA, accepted), FOLDER)
-    records += wh.stage_parts(QUARANTINE_TABLE, merged(QUARANTINE_TABLE, QUARANTINE_SCHEMA, rejected), FOLDER)
+    # A touched folder left with no rows is retired in the same commit.
+    records += wh.stage_parts(INGESTED_TABLE, merged(INGESTED_TABLE, INGESTED_SCHEMA, accepted), FOLDER, retire=folders)
+    records += wh.stage_parts(
+        QUARANTINE_TABLE, merged(QUARANTINE_TABLE, QUARANTINE_SCHEMA, rejected), FOLDER, retire=folders
+    )
     stored_deliveries = wh.read(DELIVERIES_TABLE, DELIVERIES_SCHEMA, parts=folders).withColumn(
         FOLDER, folder_of(F.col("file_path"))
     )

@@ -416,7 +416,8 @@ RELOAD_LATE_ROWS_SQL = _star_ctes(f"'{LATE_ROWS_FROM}'") + "SELECT * FROM fact_a
 INITIAL_FULL_LOAD_SQL = _star_ctes("CAST(NULL AS VARCHAR)", empty_warehouse=True) + "SELECT * FROM fact_after"
 
 
-def _natural_ids_sql() -> str:
+def natural_ids_sql(low_sql: str = STORED_LOW_SQL, empty_warehouse: bool = False) -> str:
+    """The fact after one increment with keys turned back into natural ids."""
     joins = []
     for d in FACT_SALES.dimensions:
         nk, sk = d.natural_key, d.surrogate_key
@@ -425,13 +426,13 @@ def _natural_ids_sql() -> str:
             f"n_{d.name} ON f.{sk} = n_{d.name}.{sk}"
         )
     return (
-        _star_ctes(STORED_LOW_SQL)
+        _star_ctes(low_sql, empty_warehouse)
         + "SELECT model_id, branch_id, dealer_id, date_id, revenue, units_sold, rev_per_unit FROM fact_after f "
         + " ".join(joins)
     )
 
 
-CATCH_UP_INCREMENTS_SQL = _natural_ids_sql()
+CATCH_UP_INCREMENTS_SQL = natural_ids_sql()
 
 EXTRACT_INCREMENT_SQL = _star_ctes(STORED_LOW_SQL) + "SELECT * FROM batch"
 LAND_BRONZE_BATCH_SQL = EXTRACT_INCREMENT_SQL

@@ -141,3 +141,94 @@ def test_a_later_delivery_replaces_the_earlier_and_a_rerun_loads_nothing(spark):
     rows = landing.ingested_rows(wh).collect()
     assert [(r["file_path"], r["line_number"]) for r in rows] == [("in/a.csv", 2)]
     assert landing.quarantined_lines(wh).count() == 0
+
+
+def classify(line, ds):
+    """header, blank, accepted or rejected, by the rules of the ingest."""
+    text = line["line"].removeprefix("﻿")
+    text = text[:-1] if text.endswith("\r") else text
+    if ds["has_header"] and line["line_number"] == 1:
+        return "header", None
+    if text == "":
+        return "blank", None
+    fields = split_quoted(text, ds["delimiter"])
+    if len(fields) != len(ds["columns"]):
+        return "rejected", None
+    row = {}
+    for name, value in zip(ds["columns"], fields):
+        if name not in SOURCE_COLUMNS:
+            continue
+        value = None if value == "" else value
+        if value is not None and name in INT_LIMITS:
+            if not re.fullmatch(r"[+-]?[0-9]+", value) or not -INT_LIMITS[name] <= int(value) < INT_LIMITS[name]:
+                return "rejected", None
+            value = int(value)
+        elif value is not None and len(value) > LENGTH_LIMITS.get(name, 10**9):
+            return "rejected", None
+        row[name] = value
+    return "accepted", row
+
+
+def dataset_of(path, datasets):
+    matches = [d for d in datasets if path.startswith(d["path_prefix"])]
+    return max(matches, key=lambda d: len(d["path_prefix"])) if matches else None
+
+
+def test_delivery_audit_matches_a_plain_count(spark, sf0001):
+    lines = pq.read_table(f"{sf0001}/landed_lines.parquet").to_pylist()
+    datasets = pq.read_table(f"{sf0001}/source_datasets.parquet").to_pylist()
+    expected = {}
+    latest = collections.defaultdict(lambda: dt.datetime.min.replace(tzinfo=dt.timezone.utc))
+    for line in lines:
+        latest[line["file_path"]] = max(latest[line["file_path"]], line["landed_at"])
+    for line in lines:
+        key = (line["file_path"], line["landed_at"])
+        ds = dataset_of(line["file_path"], datasets)
+        e = expected.setdefault(key, {"total": 0, "blank": 0, "accepted": 0, "rejected": 0, "ds": ds})
+        e["total"] += 1
+        if ds is None:
+            text = line["line"].removeprefix("﻿")
+            e["blank"] += (text[:-1] if text.endswith("\r") else text) == ""
+            continue
+        kind, _ = classify(line, ds)
+        if kind in e:
+            e[kind] += 1
+    got = {(r["file_path"], r["landed_at"].replace(tzinfo=dt.timezone.utc)): r for r in landing.landing_file_audit(spark, sf0001).collect()}
+    assert len(got) == len(expected)
+    for (path, landed), e in expected.items():
+        r = got[(path, landed.astimezone(dt.timezone.utc))]
+        ds = e["ds"]
+        assert r["dataset_id"] == (ds and ds["dataset_id"])
+        assert r["total_lines"] == e["total"] and r["blank_lines"] == e["blank"]
+        assert r["header_lines"] == (1 if ds and ds["has_header"] else 0)
+        assert (r["accepted_lines"], r["rejected_lines"]) == ((e["accepted"], e["rejected"]) if ds else (None, None))
+        assert r["superseded"] == (landed < latest[path])
+
+
+def test_lateness_matches_a_plain_computation(spark, sf0001):
+    lines = pq.read_table(f"{sf0001}/landed_lines.parquet").to_pylist()
+    datasets = pq.read_table(f"{sf0001}/source_datasets.parquet").to_pylist()
+    latest = {}
+    for line in lines:
+        latest[line["file_path"]] = max(latest.get(line["file_path"], line["landed_at"]), line["landed_at"])
+    per = collections.defaultdict(list)
+    for line in lines:
+        ds = dataset_of(line["file_path"], datasets)
+        if ds is None or not ds["enabled"] or line["landed_at"] != latest[line["file_path"]]:
+            continue
+        kind, row = classify(line, ds)
+        if kind != "accepted" or row.get("date_id") is None or not re.fullmatch(r"DT[0-9]{8}", row["date_id"]):
+            continue
+        try:
+            sale = dt.datetime.strptime(row["date_id"][2:], "%Y%m%d").date()
+        except ValueError:
+            continue
+        per[ds["dataset_id"]].append((line["landed_at"].astimezone(dt.timezone.utc).date() - sale).days)
+    got = {r["dataset_id"]: r for r in landing.late_arrivals_by_dataset(spark, sf0001).collect()}
+    assert set(got) == set(per)
+    for ds, days in per.items():
+        r = got[ds]
+        assert r["accepted_rows"] == len(days)
+        assert r["late_rows"] == sum(d > 7 for d in days)
+        assert r["max_lateness_days"] == max(days)
+        assert abs(r["avg_lateness_days"] - sum(days) / len(days)) < 1e-9

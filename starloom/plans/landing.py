@@ -4,9 +4,10 @@ delivery, and measuring how late sales arrive.
 The ingested table is stored in parts named by the folder of each file
 (``landing/<dataset>/yyyy/mm/dd``), so a run rewrites only the folders it
 received files for, and a file delivered again lands in the same part as
-its first delivery, where it replaces that delivery's rows. Accepted rows,
-quarantined lines and the list of loaded deliveries are published together
-in one commit, so a rerun never loads a delivery twice.
+its first delivery, where it replaces that delivery's rows. The quarantine
+and the list of loaded deliveries are small and kept in one part per
+dataset. All three are published together in one commit, so a rerun never
+loads a delivery twice.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from starloom.sources.landing import (
     BLANK,
     DELIVERY,
     REJECTED,
+    dataset_delimiters,
     latest_deliveries,
     match_datasets,
+    spread_lines,
     parse_lines,
     superseded_flags,
 )
@@ -43,6 +46,7 @@ INGESTED_SCHEMA = T.StructType(
 INGESTED_COLUMNS = tuple(INGESTED_SCHEMA.fieldNames())
 QUARANTINE_SCHEMA = T.StructType(
     [
+        T.StructField("dataset_id", T.StringType()),
         T.StructField("file_path", T.StringType()),
         T.StructField("line_number", T.LongType()),
         T.StructField("landed_at", T.TimestampType()),
@@ -51,8 +55,13 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 DELIVERIES_SCHEMA = T.StructType(
-    [T.StructField("file_path", T.StringType()), T.StructField("landed_at", T.TimestampType())]
+    [
+        T.StructField("dataset_id", T.StringType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
 )
+DATASET_PART = "_dataset"
 
 
 def folder_of(path: F.Column) -> F.Column:
@@ -62,8 +71,8 @@ def folder_of(path: F.Column) -> F.Column:
 
 def accepted_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """Parsed lines of the latest delivery of each path of an enabled dataset."""
-    matched = match_datasets(lines, datasets).where(F.col("enabled"))
-    return parse_lines(latest_deliveries(matched))
+    matched = match_datasets(spread_lines(lines), datasets).where(F.col("enabled"))
+    return parse_lines(latest_deliveries(matched), dataset_delimiters(datasets))
 
 
 def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame) -> list[str]:
@@ -72,7 +81,7 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame)
     Only the latest delivery of each path counts, and one already loaded (or
     older than one loaded) is skipped. Returns the folders rewritten.
     """
-    matched = match_datasets(lines, datasets).where(F.col("enabled"))
+    matched = match_datasets(spread_lines(lines), datasets).where(F.col("enabled"))
     latest = latest_deliveries(matched)
     loaded = wh.read(DELIVERIES_TABLE, DELIVERIES_SCHEMA).groupBy("file_path").agg(
         F.max("landed_at").alias("_loaded_at")
@@ -80,30 +89,40 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame)
     fresh = latest.join(loaded, "file_path", "left").where(
         F.col("_loaded_at").isNull() | (F.col("landed_at") > F.col("_loaded_at"))
     ).drop("_loaded_at")
-    parsed = parse_lines(fresh).withColumn(FOLDER, folder_of(F.col("file_path"))).checkpoint(eager=True)
-    folders = sorted(r[FOLDER] for r in parsed.select(FOLDER).distinct().collect())
-    if not folders:
+    parsed = parse_lines(fresh, dataset_delimiters(datasets)).withColumn(FOLDER, folder_of(F.col("file_path")))
+    parsed = parsed.checkpoint(eager=True)
+    touched = parsed.select(FOLDER, "dataset_id").distinct().collect()
+    if not touched:
         return []
+    folders = sorted({r[FOLDER] for r in touched})
+    dataset_parts = sorted({r["dataset_id"] for r in touched})
     new_paths = parsed.select("file_path").distinct()
 
-    def merged(table: str, schema: T.StructType, new_rows: DataFrame) -> DataFrame:
-        stored = wh.read(table, schema, parts=folders).withColumn(FOLDER, folder_of(F.col("file_path")))
-        kept = stored.join(bounded_broadcast(new_paths), "file_path", "left_anti")
-        return kept.unionByName(new_rows.select(*schema.fieldNames(), FOLDER)).repartition(FOLDER)
+    def merged(table: str, schema: T.StructType, new_rows: DataFrame, part: str, parts: list[str], part_of) -> DataFrame:
+        stored = wh.read(table, schema, parts=parts).join(bounded_broadcast(new_paths), "file_path", "left_anti")
+        both = stored.unionByName(new_rows.select(*schema.fieldNames()))
+        return both.withColumn(part, part_of).repartition(part)
 
     accepted = parsed.where(F.col("kind") == ACCEPTED)
     rejected = parsed.where(F.col("kind") == REJECTED)
-    deliveries = parsed.select(*DELIVERY, FOLDER).distinct()
-    records = []
-    # A touched folder left with no rows is retired in the same commit.
-    records += wh.stage_parts(INGESTED_TABLE, merged(INGESTED_TABLE, INGESTED_SCHEMA, accepted), FOLDER, retire=folders)
+    by_folder = folder_of(F.col("file_path"))
+    by_dataset = F.col("dataset_id")
+    # A touched part left with no rows is retired in the same commit.
+    records = wh.stage_parts(
+        INGESTED_TABLE, merged(INGESTED_TABLE, INGESTED_SCHEMA, accepted, FOLDER, folders, by_folder), FOLDER, folders
+    )
     records += wh.stage_parts(
-        QUARANTINE_TABLE, merged(QUARANTINE_TABLE, QUARANTINE_SCHEMA, rejected), FOLDER, retire=folders
+        QUARANTINE_TABLE,
+        merged(QUARANTINE_TABLE, QUARANTINE_SCHEMA, rejected, DATASET_PART, dataset_parts, by_dataset),
+        DATASET_PART,
+        dataset_parts,
     )
-    stored_deliveries = wh.read(DELIVERIES_TABLE, DELIVERIES_SCHEMA, parts=folders).withColumn(
-        FOLDER, folder_of(F.col("file_path"))
+    records += wh.stage_parts(
+        DELIVERIES_TABLE,
+        merged(DELIVERIES_TABLE, DELIVERIES_SCHEMA, parsed.select(*DELIVERIES_SCHEMA.fieldNames()).distinct(), DATASET_PART, dataset_parts, by_dataset),
+        DATASET_PART,
+        dataset_parts,
     )
-    records += wh.stage_parts(DELIVERIES_TABLE, stored_deliveries.unionByName(deliveries), FOLDER)
     wh.commit(records)
     return folders
 
@@ -132,7 +151,8 @@ def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     partial aggregate, so one huge file is split over many tasks.
     """
     lines = read_table(spark, tables_dir, "landed_lines")
-    parsed = parse_lines(match_datasets(lines, read_table(spark, tables_dir, "source_datasets")))
+    datasets = read_table(spark, tables_dir, "source_datasets")
+    parsed = parse_lines(match_datasets(spread_lines(lines), datasets), dataset_delimiters(datasets))
     known = F.max(F.col("dataset_id").isNotNull())
     counts = parsed.groupBy(*DELIVERY).agg(
         F.max("dataset_id").alias("dataset_id"),

@@ -27,6 +27,16 @@ SETTINGS_COLUMNS = ("dataset_id", "path_prefix", "delimiter", "has_header", "col
 DELIVERY = ("file_path", "landed_at")
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over every core before the CPU-heavy parse when the scan
+    gives fewer splits than the cluster has cores (a few large files). A
+    landing area of many files keeps its scan partitioning and no shuffle."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def match_datasets(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """Add each line's dataset settings (NULL when no prefix matches).
 
@@ -73,16 +83,37 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(no_bom, r"\r\z", "")
 
 
-def split_fields(text: Column, delimiter: Column) -> Column:
+REGEX_SPECIALS = set("\\^$.|?*+()[]{}")
+
+
+def literal_pattern(delimiter: str) -> str:
+    """A regular expression matching the delimiter literally. A single
+    character keeps a one- or two-character form, which Java splits without
+    running the regex engine."""
+    if len(delimiter) == 1:
+        return "\\" + delimiter if delimiter in REGEX_SPECIALS else delimiter
+    return "\\Q" + delimiter + "\\E"
+
+
+def split_fields(text: Column, delimiter: Column, delimiters: list[str]) -> Column:
     """Split on the delimiter outside double quotes, keeping empty fields.
 
     A delimiter separates fields when an even number of quote marks follows
-    it; the pattern is built per row from the dataset's delimiter.
+    it. Each known delimiter gets its own constant pattern, so each is
+    compiled once per task; a line without quote marks takes a plain split.
     """
-    pattern = F.concat(
-        F.lit(r"\Q"), delimiter, F.lit(r'\E(?=(?:[^"]*"[^"]*")*[^"]*\z)')
-    )
-    return F.split(text, pattern, -1)
+    unquoted = F.instr(text, QUOTE) == 0
+    out = F.lit(None).cast("array<string>")
+    for d in sorted(delimiters, reverse=True):
+        plain = F.split(text, literal_pattern(d), -1)
+        quoted = F.split(text, literal_pattern(d) + r'(?=(?:[^"]*"[^"]*")*[^"]*\z)', -1)
+        out = F.when(delimiter == F.lit(d), F.when(unquoted, plain).otherwise(quoted)).otherwise(out)
+    return out
+
+
+def dataset_delimiters(datasets: DataFrame) -> list[str]:
+    """The distinct delimiters of the dataset settings (one row per dataset)."""
+    return sorted(r["delimiter"] for r in datasets.select("delimiter").distinct().collect() if r["delimiter"] is not None)
 
 
 def unquote_field(field: Column) -> Column:
@@ -94,17 +125,18 @@ def unquote_field(field: Column) -> Column:
     return F.when(value != "", value)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, delimiters: list[str]) -> DataFrame:
     """Classify every line and parse the accepted ones into source columns.
 
-    Expects the line columns plus the dataset settings of ``match_datasets``.
+    Expects the line columns plus the dataset settings of ``match_datasets``,
+    and the delimiters those settings use (``dataset_delimiters``).
     Adds ``kind`` (header, blank, accepted or rejected), ``reason`` for a
     rejected line, and the eleven source columns, typed, for accepted lines.
     """
     # The cleaned text and its fields are columns of their own, so the split
     # runs once per line rather than once per use.
     staged = lines.withColumn("_text", clean_line(F.col("line"))).withColumn(
-        "_fields", split_fields(F.col("_text"), F.col("delimiter"))
+        "_fields", split_fields(F.col("_text"), F.col("delimiter"), delimiters)
     )
     fields = F.col("_fields")
     n_fields, n_columns = F.size(fields), F.size("columns")

@@ -118,7 +118,7 @@ def made_up_lines(spark):
 
 def test_line_kinds_and_values(spark):
     lines, datasets = made_up_lines(spark)
-    parsed = {r["line_number"]: r for r in parse_lines(match_datasets(lines, datasets).where(F.col("file_path") == "in/a.csv")).collect()}
+    parsed = {r["line_number"]: r for r in parse_lines(match_datasets(lines, datasets).where(F.col("file_path") == "in/a.csv"), [","]).collect()}
     assert parsed[1]["kind"] == HEADER
     assert parsed[2]["kind"] == ACCEPTED and parsed[2]["branch_name"] == 'North, "Old" Town' and parsed[2]["dealer_name"] == "Acme"
     assert parsed[3]["kind"] == BLANK

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,6 +140,24 @@ def load_fact(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALES) ->
     return wh.read(spec.table, spec.schema)
 
 
+def load_dimensions(
+    wh: Warehouse, silver: DataFrame, specs: tuple[DimensionSpec, ...], on_step: StepHook | None = None
+) -> None:
+    """Load independent dimensions at once: each is its own chain of Spark
+    jobs submitted from its own thread, so the cluster runs them side by side.
+    The first failure is raised after all have finished."""
+    step = on_step or (lambda name: None)
+
+    def load(spec: DimensionSpec) -> None:
+        load_dimension(wh, silver, spec)
+        step(spec.table)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        futures = [pool.submit(load, spec) for spec in specs]
+    for future in futures:
+        future.result()
+
+
 # -- the load -----------------------------------------------------------------
 def run_increment(
     wh: Warehouse,
@@ -169,9 +188,7 @@ def run_increment(
     step(BRONZE_TABLE)
     silver = replace_silver(wh, bronze)
     step(SILVER_TABLE)
-    for spec in dimensions:
-        load_dimension(wh, silver, spec)
-        step(spec.table)
+    load_dimensions(wh, silver, dimensions, step)
     load_fact(wh, silver, fact)
     step(fact.table)
     advance_watermark(wh, bounds.high)
@@ -277,8 +294,7 @@ def load_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four dimension loads of the pending increment, then the fact upsert."""
     wh = open_warehouse(spark, "load_fact_sales", tables_dir)
     silver = _pending_silver(wh, read_source(spark, tables_dir)).checkpoint(eager=True)
-    for spec in DIMENSIONS:
-        load_dimension(wh, silver, spec)
+    load_dimensions(wh, silver, DIMENSIONS)
     return load_fact(wh, silver)
 
 

@@ -20,6 +20,7 @@ never has to delete anything).
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -64,9 +65,16 @@ class Warehouse:
         self.log_dir = f"{self.root}/_commits"
         self.run_id = uuid.uuid4().hex[:12]
         self._state: dict[str, dict[str, PartVersion]] | None = None
+        # Jobs for different tables may stage from several threads at once;
+        # the state and the commit log are changed by one thread at a time.
+        self._lock = threading.RLock()
 
     # -- state -------------------------------------------------------------
     def _load_state(self) -> dict[str, dict[str, PartVersion]]:
+        with self._lock:
+            return self._read_state()
+
+    def _read_state(self) -> dict[str, dict[str, PartVersion]]:
         if self._state is not None:
             return self._state
         state: dict[str, dict[str, PartVersion]] = {}
@@ -122,10 +130,11 @@ class Warehouse:
             return
         now = datetime.now(timezone.utc)
         rows = [(t, p, v, path, now) for t, p, v, path in records]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
-        state = self._load_state()
-        for t, p, v, path in records:
-            state.setdefault(t, {})[p] = PartVersion(v, path)
+        with self._lock:
+            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
+            state = self._load_state()
+            for t, p, v, path in records:
+                state.setdefault(t, {})[p] = PartVersion(v, path)
 
     def adopt(self, table: str, path: str) -> bool:
         """Register existing Parquet data as a table's first version.

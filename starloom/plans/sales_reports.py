@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import date_from_id, first_token, nth_token
+from starloom.operators.joins import bounded_broadcast
 from starloom.sources.tables import read_source, read_table
 
 # The sale years of the pivoted revenue report.
@@ -121,16 +122,23 @@ WHERE rank <= 3
 
 # -- branch_revenue_share_per_year --------------------------------------------
 def branch_revenue_share_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each branch's revenue in a year and its share of the year's total."""
+    """Each branch's revenue in a year and its share of the year's total.
+
+    The yearly totals are a second aggregate of the per-branch sums (one row
+    per year, so broadcast), not a window over the year: a window would hold
+    every branch of a year in one task.
+    """
     per_branch = (
         _source(spark, tables_dir)
         .where(F.col("year").isNotNull() & F.col("branch_id").isNotNull())
         .groupBy("year", "branch_id")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    total = F.sum("revenue").over(Window.partitionBy("year"))
+    totals = per_branch.groupBy("year").agg(F.sum("revenue").alias("_total"))
+    total = F.col("_total")
     share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
-    return per_branch.withColumn("share", share).select("year", "branch_id", "revenue", "share")
+    joined = per_branch.join(bounded_broadcast(totals), "year")
+    return joined.withColumn("share", share).select("year", "branch_id", "revenue", "share")
 
 
 BRANCH_REVENUE_SHARE_PER_YEAR_SQL = """

@@ -117,6 +117,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def register(self, table: str, schema: T.StructType) -> DataFrame:
+        """Make the table's current rows queryable by name in Spark SQL (a
+        temporary view over its live parts; republish after each load)."""
+        df = self.read(table, schema)
+        df.createOrReplaceTempView(table)
+        return df
+
     # -- writes ------------------------------------------------------------
     def _version_dir(self, table: str, version: int, sub: str | None = None) -> str:
         base = f"{self.root}/{table}"

@@ -65,18 +65,9 @@ def with_bucket(df: DataFrame, spec: FactSpec) -> DataFrame:
     return df.withColumn(BUCKET_COLUMN, date_bucket(spec)).repartitionByRange(F.col(BUCKET_COLUMN), *(F.col(k) for k in spec.keys))
 
 
-def touched_buckets(batch: DataFrame, spec: FactSpec) -> list[str]:
-    """The storage buckets a batch writes to, as part names.
-
-    One row per distinct bucket reaches the driver: a list of date ranges,
-    bounded by the calendar span of the batch, not by its rows.
-    """
-    rows = batch.select(date_bucket(spec).alias("b")).distinct().collect()
-    return sorted(_part_name(r["b"]) for r in rows)
-
-
-def _part_name(value) -> str:
-    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+def touched_buckets(date_keys: list[int], spec: FactSpec) -> list[str]:
+    """The storage buckets (part names) holding the given date keys."""
+    return sorted({str(k if spec.date_bucket_width == 1 else k // spec.date_bucket_width) for k in date_keys})
 
 
 def dims_by_table(dims: dict[DimensionSpec, DataFrame]) -> dict[str, DataFrame]:

@@ -79,10 +79,21 @@ class LoadReport:
 StepHook = Callable[[str], None]
 
 
-def source_high(source: DataFrame, column: str = CURSOR_COLUMN) -> tuple[str | None, int]:
-    """The greatest non-null cursor and the count of NULL cursors, in one pass."""
-    row = source.agg(F.max(column), F.count(F.when(F.col(column).isNull(), 1))).first()
-    return row[0], row[1]
+def source_high(source: DataFrame, column: str = CURSOR_COLUMN, low: str | None = None) -> tuple[str | None, int]:
+    """The greatest non-null cursor and the count of NULL cursors.
+
+    Both are filtered scans of the cursor column alone: ``cursor > low``
+    reaches Parquet as a pushed filter, so row groups wholly at or below the
+    watermark are skipped (the source arrives roughly in cursor order), and
+    ``cursor IS NULL`` skips row groups whose statistics show no NULL.
+    """
+    newer = source.select(column)
+    if low is not None:
+        newer = newer.where(F.col(column) > F.lit(low))
+    # None when nothing lies above the watermark: the increment is empty.
+    high = newer.agg(F.max(column)).first()[0]
+    nulls = source.select(column).where(F.col(column).isNull()).count()
+    return high, nulls
 
 
 def batch_label(low: str | None) -> str:
@@ -122,16 +133,20 @@ def load_fact(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALES) ->
     """
     dims = {d.table: wh.read(d.table, d.schema) for d in spec.dimensions}
     batch = resolve_keys(silver, dims, spec).checkpoint(eager=True)
-    buckets = touched_buckets(batch, spec)
-    live = wh.parts(spec.table)
     date_key = spec.date_dimension.surrogate_key
+    # One row per sale day of the batch: bounded by its calendar span.
+    batch_keys = sorted(r[0] for r in batch.select(date_key).distinct().collect() if r[0] is not None)
+    buckets = touched_buckets(batch_keys, spec)
+    live = wh.parts(spec.table)
     retire: list[str] = []
     stored_parts = [b for b in buckets if b in live]
     stored = wh.read(spec.table, spec.schema, parts=stored_parts)
-    if WHOLE in live:
+    if WHOLE in live and batch_keys:
         whole = wh.read(spec.table, spec.schema, parts=[WHOLE])
-        batch_dates = batch.select(date_key).distinct()
-        overlaps = not whole.join(bounded_broadcast(batch_dates), date_key, "left_semi").isEmpty()
+        # A literal key list reaches the Parquet scan as a pushed filter, so
+        # row groups outside the batch's keys are skipped; new days get keys
+        # above every stored one, so an ordinary increment reads almost none.
+        overlaps = not whole.where(F.col(date_key).isin(batch_keys)).isEmpty()
         if overlaps:
             stored = stored.unionByName(whole)
             retire = [WHOLE]
@@ -174,11 +189,12 @@ def run_increment(
     watermark moves to ``high`` only after the fact is published.
     """
     step = on_step or (lambda name: None)
-    source_max, null_rows = source_high(source)
+    low = current_low(wh)
+    source_max, null_rows = source_high(source, low=low)
     if null_rows:
         log.warning("%d source rows have a NULL %s and are never loaded", null_rows, CURSOR_COLUMN)
     high = source_max if high is None else high
-    bounds = Bounds(current_low(wh), high)
+    bounds = Bounds(low, high)
     if bounds.empty:
         return LoadReport(bounds.low, bounds.high, False, null_rows)
     batch = extract_increment(source, bounds)
@@ -212,9 +228,10 @@ def month_cuts(source: DataFrame, low: str | None, high: str | None, prefix_leng
 
 def catch_up(wh: Warehouse, source: DataFrame, on_step: StepHook | None = None) -> list[LoadReport]:
     """Load month by month until the watermark reaches the source maximum."""
-    high, _ = source_high(source)
+    low = current_low(wh)
+    high, _ = source_high(source, low=low)
     reports = []
-    for cut in month_cuts(source, current_low(wh), high):
+    for cut in month_cuts(source, low, high):
         reports.append(run_increment(wh, source, high=cut, on_step=on_step))
     return reports
 
@@ -232,18 +249,20 @@ def fact_with_natural_ids(wh: Warehouse, spec: FactSpec = FACT_SALES) -> DataFra
 
 # -- jobs over a folder of input tables ---------------------------------------
 def _pending_silver(wh: Warehouse, source: DataFrame) -> DataFrame:
-    high, _ = source_high(source)
-    return build_silver(extract_increment(source, Bounds(current_low(wh), high)))
+    low = current_low(wh)
+    high, _ = source_high(source, low=low)
+    return build_silver(extract_increment(source, Bounds(low, high)))
 
 
 def extract_increment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows after the stored watermark, up to the source maximum now."""
     wh = open_warehouse(spark, "extract_increment", tables_dir, adopt=(WATERMARK_TABLE,))
     source = read_source(spark, tables_dir)
-    high, null_rows = source_high(source)
+    low = current_low(wh)
+    high, null_rows = source_high(source, low=low)
     if null_rows:
         log.warning("%d source rows have a NULL %s and are never extracted", null_rows, CURSOR_COLUMN)
-    return extract_increment(source, Bounds(current_low(wh), high))
+    return extract_increment(source, Bounds(low, high))
 
 
 def seed_watermark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,8 +283,8 @@ def land_bronze_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the pending increment as its bronze batch folder and read it back."""
     wh = open_warehouse(spark, "land_bronze", tables_dir, adopt=(WATERMARK_TABLE,))
     source = read_source(spark, tables_dir)
-    high, _ = source_high(source)
     low = current_low(wh)
+    high, _ = source_high(source, low=low)
     return land_bronze(wh, extract_increment(source, Bounds(low, high)), low)
 
 

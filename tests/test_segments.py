@@ -15,7 +15,7 @@ def valid_monthly(tables):
     df = pq.read_table(f"{tables}/cars_data.parquet").to_pandas()
     df = df[df.branch_id.notna()]
     day = pd.to_datetime(df.date_id.str.slice(2), format="%Y%m%d", errors="coerce")
-    ok = df.date_id.str.fullmatch(r"DT[0-9]{8}").fillna(False) & day.notna()
+    ok = df.date_id.fillna("").str.fullmatch(r"DT[0-9]{8}") & day.notna()
     df = df[ok].assign(month_start=day[ok].dt.to_period("M").dt.to_timestamp())
     return df.groupby(["branch_id", "month_start"]).units_sold.sum().reset_index()
 

@@ -372,7 +372,7 @@ def catch_up_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_with_natural_ids(wh)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results as DuckDB SQL ------------------------------------------
 # The star after one increment, in plain SQL: new keys by a global row_number
 # over the binary order of the id, names by the latest date_id.
 

@@ -1,4 +1,4 @@
-"""Queries with reference SQL, compared with DuckDB over the same tables."""
+"""Queries whose results are stated in DuckDB SQL, compared with DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -18,8 +18,6 @@ def open_warehouse(spark: SparkSession, purpose: str, tables_dir: str | None = N
     """
     wh = Warehouse(spark, new_work_dir(spark, purpose))
     if tables_dir is not None:
-        for name in adopt:
-            path = table_path(tables_dir, name)
-            if path_exists(spark, path):
-                wh.adopt(name, path)
+        paths = {name: table_path(tables_dir, name) for name in adopt}
+        wh.adopt_all({name: path for name, path in paths.items() if path_exists(spark, path)})
     return wh

@@ -149,10 +149,14 @@ class Warehouse:
         Does nothing when the table already has a version, so rerunning a job
         keeps what earlier runs published.
         """
-        if self._load_state().get(table):
-            return False
-        self.commit([(table, WHOLE, 0, path)])
-        return True
+        return bool(self.adopt_all({table: path}))
+
+    def adopt_all(self, paths: dict[str, str]) -> list[str]:
+        """Adopt several tables in one commit; returns those adopted."""
+        state = self._load_state()
+        new = {t: p for t, p in paths.items() if not state.get(t)}
+        self.commit([(t, WHOLE, 0, p) for t, p in new.items()])
+        return sorted(new)
 
     def stage(self, table: str, df: DataFrame, sub: str | None = None) -> tuple[int, str]:
         """Write ``df`` to a new version folder without publishing it."""

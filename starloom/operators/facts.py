@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import bounded_broadcast, key_lookup
-from starloom.schema import DimensionSpec, FactSpec
+from starloom.schema import FactSpec
 
 BUCKET_COLUMN = "_date_bucket"
 
@@ -69,6 +69,3 @@ def touched_buckets(date_keys: list[int], spec: FactSpec) -> list[str]:
     """The storage buckets (part names) holding the given date keys."""
     return sorted({str(k if spec.date_bucket_width == 1 else k // spec.date_bucket_width) for k in date_keys})
 
-
-def dims_by_table(dims: dict[DimensionSpec, DataFrame]) -> dict[str, DataFrame]:
-    return {spec.table: df for spec, df in dims.items()}

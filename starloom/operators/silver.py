@@ -7,7 +7,6 @@ projection over the scan, fused into a single code-generated stage.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions import date_label, first_token, nth_token, ratio
 from starloom.schema import SILVER_COLUMNS, SOURCE_COLUMNS
@@ -25,7 +24,7 @@ def silver_columns(model_id: str = "model_id") -> dict[str, Column]:
 
 def build_silver(bronze: DataFrame) -> DataFrame:
     """Add car_brand, model_version, date and rev_per_unit to every bronze row."""
-    return bronze.select(*SOURCE_COLUMNS).withColumns(silver_columns()).select(*SILVER_COLUMNS)
+    return derive_columns(bronze.select(*SOURCE_COLUMNS), silver_columns()).select(*SILVER_COLUMNS)
 
 
 def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
@@ -37,6 +36,3 @@ def first_rows(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """A repeatable first ``n`` rows: a top-k over an explicit order."""
     return df.orderBy(*order).limit(n)
 
-
-def ascending_nulls_first(columns) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in columns]

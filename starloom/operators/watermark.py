@@ -50,11 +50,6 @@ def current_low(wh: Warehouse) -> str | None:
     return greatest_value(read_watermark(wh), WATERMARK_COLUMN)
 
 
-def increment_bounds(wh: Warehouse, source: DataFrame, column: str = CURSOR_COLUMN) -> Bounds:
-    """Bounds of the next increment: after the watermark, up to the source maximum now."""
-    return Bounds(current_low(wh), greatest_value(source, column))
-
-
 def cursor_filter(bounds: Bounds, column: str = CURSOR_COLUMN):
     cond = F.col(column) <= F.lit(bounds.high)
     if bounds.low is not None:

@@ -37,3 +37,11 @@ def test_range_predicates_cover_every_row_once(spark, data_root):
             union = union.unionByName(p)
         key = F.sha2(F.to_json(F.struct(*SOURCE_COLUMNS)), 256)
         assert union.groupBy(key).count().exceptAll(source.groupBy(key).count()).isEmpty()
+
+
+def test_path_query_reads_the_same_rows(spark, sf0001):
+    from starloom.sources.tables import scan_path_sql, table_path
+
+    by_path = scan_path_sql(spark, table_path(sf0001, "cars_data"), "count(*) AS n, sum(units_sold) AS units")
+    direct = read_source(spark, sf0001).agg(F.count(F.lit(1)).alias("n"), F.sum("units_sold").alias("units"))
+    assert by_path.collect() == direct.collect()

@@ -81,5 +81,8 @@ def upsert_dimension(stored: DataFrame, members: DataFrame, spec: DimensionSpec)
         )
     known = stored.select(nk).where(F.col(nk).isNotNull())
     new = members.join(bounded_broadcast(known), nk, "left_anti")
+    if new.isEmpty():
+        # Every member is stored: no key to issue, so no numbering jobs.
+        return kept
     keyed = assign_keys(new, nk, sk, max_key(stored, sk)).select(*spec.columns)
     return kept.unionByName(keyed)

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from starloom.llm.linear_text import Ftrl, WordFeatures, fit_shards, probability, training_sample
 
 MAX_TRAINING_ROWS = 20_000
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3  # few texts are toxic, so an even chance is already rare
 FOLDS = 3
+PASSES = 5
 # Toxic at all; toxic within otherwise good prose; toxic within junk.
 CATEGORIES = ["toxic", "toxic_prose", "toxic_junk"]
 
 
 def _model(extra: int) -> Ftrl:
-    return Ftrl(extra, alpha=2.0, l1=1.0)
+    return Ftrl(extra, alpha=4.0, l1=2.0)
 
 
 def fit_chain(labels: DataFrame, documents: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text", max_rows: int = MAX_TRAINING_ROWS) -> list[np.ndarray] | None:
@@ -40,11 +41,11 @@ def fit_chain(labels: DataFrame, documents: DataFrame, categories: list[str], id
         models = []
         for category in categories:
             label = rows[category].to_numpy()
-            models.append(_model(earlier.shape[1]).fit(texts, earlier, label))
+            models.append(_model(earlier.shape[1]).fit(texts, earlier, label, PASSES))
             out_of_fold = np.zeros(len(texts))
             for k in range(FOLDS):
                 seen, unseen = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-                part = _model(earlier.shape[1]).fit([texts[i] for i in seen], earlier[seen], label[seen])
+                part = _model(earlier.shape[1]).fit([texts[i] for i in seen], earlier[seen], label[seen], PASSES)
                 out_of_fold[unseen] = [probability(part, texts[i], earlier[i]) for i in unseen]
             earlier = np.column_stack([earlier, out_of_fold])
         return models

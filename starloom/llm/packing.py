@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ END_OF_TEXT = 0
 GROUPS = 256  # sizes that the large pieces are rounded to
 SMALL_SHARE = 8  # pieces under 1/8 of a sequence count as small
 SLICES = 64  # parts in which the pieces of one length are ranked
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000  # kept by a worker
 TEXTS_AT_ONCE = 500
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WORD = re.compile(rf"(?:\S|[{_SEPARATORS}])+")
@@ -65,13 +66,19 @@ class TokenBytes:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@cache
+def token_bytes(tokenizer_path: str) -> TokenBytes:
+    """One per Python worker, so that later tasks find known words."""
+    return TokenBytes(tokenizer_path)
+
+
 def token_pieces(df: DataFrame, tokenizer_path: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
     """id, piece, start, length and ids_crc32 of every piece. A document is its
     token ids and an end mark; only longer ones than ``capacity`` are cut."""
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = TokenBytes(tokenizer_path)
+        tokens = token_bytes(tokenizer_path)
         for batch in batches:
             for rows in (batch[i : i + TEXTS_AT_ONCE] for i in range(0, len(batch), TEXTS_AT_ONCE)):
                 found = []

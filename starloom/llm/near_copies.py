@@ -18,6 +18,7 @@ No pair of documents is compared without a reason:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -32,6 +33,14 @@ from starloom.session import new_work_dir
 BLOCK = 1_000  # members of a group that are compared with each other at once
 BUCKET_ROWS = 20_000  # rows that a task compares at once
 
+# Few documents are in a group. A Bloom filter of their ids, whose size Spark
+# bounds, keeps most other texts out of the shuffle.
+RUNTIME_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
+}
+
 
 def shingles(text: str | None, size: int, words: WordHashes) -> np.ndarray:
     """Sorted hashes of a text's distinct word n-grams, or of all its words if
@@ -122,6 +131,19 @@ def _open_blocks(asking: pd.DataFrame, members: pd.DataFrame, less: int, more: i
     return _forest(more * differ <= less * (own["n"].to_numpy()[:, None] + sizes), own["doc"].to_numpy(), members["doc"].to_numpy())
 
 
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Run an action under other session settings."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _links(documents: DataFrame, parts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents that are connected at all.
     documents: doc, text; parts: doc, part, without those of equal texts."""
@@ -139,17 +161,25 @@ def _links(documents: DataFrame, parts: DataFrame, size: int, percent: int) -> D
         for batch in batches:
             yield pd.DataFrame({"doc": batch["doc"], "tokens": [shingles(t, size, words).astype(np.int64) for t in batch["text"]]})
 
-    tokens = documents.join(grouped.select("doc").distinct(), "doc").mapInPandas(sets, "doc long, tokens array<long>")
+    wanted_path = new_work_dir(spark, "wanted")
+    grouped.groupBy("doc").agg(F.min("group").alias("group")).write.parquet(wanted_path)
+    # Always true, but a comparison makes Spark filter the texts before it
+    # shuffles them for the join; see RUNTIME_FILTER.
+    wanted = spark.read.parquet(wanted_path).where("group <= doc").select("doc")
+    tokens = documents.join(wanted, "doc").mapInPandas(sets, "doc long, tokens array<long>")
     centre = tokens.select(F.col("doc").alias("group"), F.col("tokens").alias("centre"))
     members = grouped.join(tokens, "doc").join(centre, "group")
     off = F.concat(F.array_except("tokens", "centre"), F.array_except("centre", "tokens"))
     members_path = new_work_dir(spark, "members")
-    members.select("group", "doc", F.size("tokens").alias("n"), off.alias("off")).write.parquet(members_path)
+    with _settings(spark, RUNTIME_FILTER):
+        members.select("group", "doc", F.size("tokens").alias("n"), off.alias("off")).write.parquet(members_path)
     members = spark.read.parquet(members_path)
 
     # Re-centre on what most members have: flip the tokens that most differ in.
     totals = members.groupBy("group").agg(F.count("*").alias("total"))
-    flips = members.select("group", F.explode("off").alias("token")).groupBy("group", "token").count().join(totals, "group")
+    flips = members.select("group", F.explode("off").alias("token")).groupBy("group", "token").count()
+    # A group has two members at least, so no single one is a majority.
+    flips = flips.where("count > 1").join(totals, "group")
     flips = flips.where("2 * count > total").groupBy("group").agg(F.collect_list("token").alias("flip"))
     members = members.join(totals, "group").join(flips, "group", "left").withColumn("flip", F.coalesce("flip", F.array().cast("array<long>")))
     off = F.concat(F.array_except("off", "flip"), F.array_except("flip", "off"))

@@ -34,6 +34,7 @@ LENGTH = 200  # bytes of a string that may occur only once
 WINDOW = 64  # starts that can share a sample; their flags fit one long
 CORE = LENGTH - WINDOW + 1
 SEED_BYTES = 16  # bytes whose hash chooses the samples
+TEXTS_AT_ONCE = 2_000
 CHUNK = 1 << 20  # bytes of a long text that are hashed at once
 
 _BASE = 0x9E3779B97F4A7C15
@@ -103,18 +104,27 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, text in zip(batch["row"], batch["text"], strict=True):
-                first, last, at, core, stretch = samples(_bytes(text))
-                if len(first):
-                    yield pd.DataFrame({"core": core, "stretch": stretch, "row": row, "place": (first * WINDOW + at - first) * WINDOW + last - first})
-
-    found = texts.mapInPandas(sample, "core long, stretch long, row long, place long").repartition("core")
+            for texts in (batch[i : i + TEXTS_AT_ONCE] for i in range(0, len(batch), TEXTS_AT_ONCE)):
+                parts = [samples(_bytes(text)) for text in texts["text"]]
+                first, last, at, core, stretch = (np.concatenate(p) for p in zip(*parts, strict=True))
+                row = np.repeat(texts["row"].to_numpy(np.int64), [len(p[0]) for p in parts])
+                # Of equal stretches here, one goes on for all, as two; the
+                # others are known to be repeated and no longer need their core.
+                order = np.lexsort((stretch, core))
+                same = (core[order][1:] == core[order][:-1]) & (stretch[order][1:] == stretch[order][:-1])
+                times = np.ones(len(order), np.int32)
+                times[order[:-1][same]] = 2
+                times[order[1:][same]] = 0
+                place = (first * WINDOW + at - first) * WINDOW + last - first
+                yield pd.DataFrame({"core": np.where(times, core, row), "stretch": np.where(times, stretch, 0), "row": row, "place": place, "times": times})
+
+    found = texts.mapInPandas(sample, "core long, stretch long, row long, place long, times int").repartition("core")
     same_core, same_stretch = Window.partitionBy("core"), Window.partitionBy("core", "stretch")
-    shared = found.withColumn("n", F.count("*").over(same_core)).where("n > 1")
-    shared = shared.withColumn("copies", F.count("*").over(same_stretch)).withColumn("copy", F.row_number().over(same_stretch.orderBy("row", "place")))
-    shared = shared.withColumn("open", F.min("copies").over(same_core) == 1)
+    shared = found.withColumn("n", F.sum("times").over(same_core)).where("n > 1 or times = 0")
+    shared = shared.withColumn("copies", F.sum("times").over(same_stretch)).withColumn("copy", F.row_number().over(same_stretch.orderBy("row", "place")))
+    shared = shared.withColumn("settled", F.expr("copies > 1 or times = 0")).withColumn("compare", (F.min("copies").over(same_core) == 1) & F.expr("copy = 1 and times > 0"))
     path = new_work_dir(spark, "shared-samples")
-    shared.select("core", "row", "place", (F.col("copies") > 1).alias("settled"), (F.col("open") & (F.col("copy") == 1)).alias("compare")).write.parquet(path)
+    shared.select("core", "row", "place", "settled", "compare").write.parquet(path)
     shared = spark.read.parquet(path)
 
     all_starts = F.expr(f"shiftrightunsigned(-1L, {WINDOW - 1} - cast(place % {WINDOW} as int))")
@@ -164,7 +174,6 @@ def remove_repeated(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows with repeated or null ids included. A column ``repeats`` of ``df`` is
     replaced.
     """
-    # Names with a space of their own, so that no other column clashes.
     source = df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))
     ids = df.agg(F.count("*"), F.count(id_col), F.count_distinct(id_col)).first()
     whole_numbers = df.schema[id_col].dataType.simpleString() in ("bigint", "int", "smallint", "tinyint")
@@ -183,6 +192,7 @@ def remove_repeated(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
             found.append((kept.decode("utf-8", "ignore"), len(data), int(out.sum()), spans, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(found, columns=["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
+    # Names with a space, so that no column of df clashes with them.
     cleaned = source.withColumn("row key", row).join(starts, "row key", "left").withColumn("repeats", cut(text_col, "row starts"))
     kept = [F.col("repeats.text").alias(c) if c == text_col else F.col(c) for c in df.columns if c != "repeats"]
     return cleaned.select(*kept, F.col("repeats").dropFields("text").alias("repeats"))

@@ -177,11 +177,10 @@ def _links(documents: DataFrame, parts: DataFrame, size: int, percent: int) -> D
 
     # Re-centre on what most members have: flip the tokens that most differ in.
     totals = members.groupBy("group").agg(F.count("*").alias("total"))
-    flips = members.select("group", F.explode("off").alias("token")).groupBy("group", "token").count()
-    # A group has two members at least, so no single one is a majority.
-    flips = flips.where("count > 1").join(totals, "group")
+    members = members.join(totals, "group")
+    flips = members.select("group", "total", F.explode("off").alias("token")).groupBy("group", "total", "token").count()
     flips = flips.where("2 * count > total").groupBy("group").agg(F.collect_list("token").alias("flip"))
-    members = members.join(totals, "group").join(flips, "group", "left").withColumn("flip", F.coalesce("flip", F.array().cast("array<long>")))
+    members = members.join(flips, "group", "left").withColumn("flip", F.coalesce("flip", F.array().cast("array<long>")))
     off = F.concat(F.array_except("off", "flip"), F.array_except("flip", "off"))
     members = members.select("group", "doc", "n", "total", off.alias("off"))
     key = F.struct((more * F.size("off") - less * F.col("n")).alias("slack"), "doc", "n", "off")

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date id is 'DT' followed by the sale day as yyyymmdd.
-DATE_ID_PATTERN = r"^DT[0-9]{8}$"
+DATE_ID_PATTERN = r"\ADT[0-9]{8}\z"
 DATE_ID_PREFIX_LENGTH = 2
 
 

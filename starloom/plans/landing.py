@@ -65,8 +65,10 @@ DATASET_PART = "_dataset"
 
 
 def folder_of(path: F.Column) -> F.Column:
-    """The folder part of a file path ('' for a bare file name)."""
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    """The folder part of a file path ('.' for a bare file name, because a
+    stored part needs a name)."""
+    folder = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    return F.when(folder == "", F.lit(".")).otherwise(folder)
 
 
 def accepted_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -75,11 +77,13 @@ def accepted_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     return parse_lines(latest_deliveries(matched), dataset_delimiters(datasets))
 
 
-def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame) -> list[str]:
+def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame, continued: bool = False) -> list[str]:
     """Load every delivery of ``lines`` newer than what the warehouse holds.
 
     Only the latest delivery of each path counts, and one already loaded (or
-    older than one loaded) is skipped. Returns the folders rewritten.
+    older than one loaded) is skipped. With ``continued``, a delivery may come
+    in several calls: further lines of the one already loaded are added, and a
+    line that comes again replaces itself. Returns the folders rewritten.
     """
     matched = match_datasets(spread_lines(lines), datasets).where(F.col("enabled"))
     latest = latest_deliveries(matched)
@@ -87,8 +91,11 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame)
         F.max("landed_at").alias("_loaded_at")
     )
     fresh = latest.join(loaded, "file_path", "left").where(
-        F.col("_loaded_at").isNull() | (F.col("landed_at") > F.col("_loaded_at"))
-    ).drop("_loaded_at")
+        F.col("_loaded_at").isNull()
+        | (F.col("landed_at") > F.col("_loaded_at"))
+        | (F.lit(continued) & (F.col("landed_at") == F.col("_loaded_at")))
+    )
+    fresh = fresh.withColumn("_goes_on", F.coalesce(F.col("landed_at") == F.col("_loaded_at"), F.lit(False))).drop("_loaded_at")
     parsed = parse_lines(fresh, dataset_delimiters(datasets)).withColumn(FOLDER, folder_of(F.col("file_path")))
     parsed = parsed.checkpoint(eager=True)
     touched = parsed.select(FOLDER, "dataset_id").distinct().collect()
@@ -96,10 +103,15 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame)
         return []
     folders = sorted({r[FOLDER] for r in touched})
     dataset_parts = sorted({r["dataset_id"] for r in touched})
-    new_paths = parsed.select("file_path").distinct()
+    new_paths = parsed.where(~F.col("_goes_on")).select("file_path").distinct()
+    more_lines = parsed.where("_goes_on").select("file_path", "line_number").distinct()
 
     def merged(table: str, schema: T.StructType, new_rows: DataFrame, part: str, parts: list[str], part_of) -> DataFrame:
         stored = wh.read(table, schema, parts=parts).join(bounded_broadcast(new_paths), "file_path", "left_anti")
+        if continued:
+            # Deliveries are listed by path, all else by line.
+            again = more_lines if "line_number" in schema.fieldNames() else more_lines.select("file_path").distinct()
+            stored = stored.join(again, again.columns, "left_anti").select(*schema.fieldNames())
         both = stored.unionByName(new_rows.select(*schema.fieldNames()))
         return both.withColumn(part, part_of).repartition(part)
 

@@ -138,12 +138,15 @@ def unit_price_fit_per_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.covar_pop(x, y).alias("_cxy"),
         F.var_pop(x).alias("_vx"),
         F.var_pop(y).alias("_vy"),
+        (F.min(x) < F.max(x)).alias("_x_varies"),
+        (F.min(y) < F.max(y)).alias("_y_varies"),
         F.avg(x).alias("_mx"),
         F.avg(y).alias("_my"),
     )
-    fits = (F.col("n") >= 2) & (F.col("_vx") > 0)
+    # Rounding can leave a tiny variance of equal values, so ask the values.
+    fits = (F.col("n") >= 2) & F.col("_x_varies")
     slope = F.when(fits, F.col("_cxy") / F.col("_vx"))
-    r2 = F.when(fits & (F.col("_vy") > 0), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
+    r2 = F.when(fits & F.col("_y_varies"), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
     return m.select(
         "model_id",
         "n",

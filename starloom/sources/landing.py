@@ -98,19 +98,38 @@ def literal_pattern(delimiter: str) -> str:
 def split_fields(text: Column, delimiter: Column, delimiters: list[str]) -> Column:
     """Split on the delimiter outside double quotes, keeping empty fields.
 
-    A delimiter separates fields when an even number of quote marks follows
-    it. Each known delimiter gets its own constant pattern, so each is
-    compiled once per task; a line without quote marks takes a plain split.
+    A quote opens a quoted field only at the field's start; elsewhere it is an
+    ordinary character. Each known delimiter gets its own constant pattern, so
+    each is compiled once per task; a line without quote marks takes a plain
+    split.
     """
     unquoted = F.instr(text, QUOTE) == 0
     out = F.lit(None).cast("array<string>")
     for d in sorted(delimiters, reverse=True):
         plain = F.split(text, literal_pattern(d), -1)
-        quoted = F.split(text, literal_pattern(d) + r'(?=(?:[^"]*"[^"]*")*[^"]*\z)', -1)
-        out = F.when(delimiter == F.lit(d), F.when(unquoted, plain).otherwise(quoted)).otherwise(out)
+        out = F.when(delimiter == F.lit(d), F.when(unquoted, plain).otherwise(_join_quoted(plain, d))).otherwise(out)
     return out
 
 
+def _join_quoted(pieces: Column, delimiter: str) -> Column:
+    """Put together again the pieces of quoted fields that hold delimiters: a
+    field that starts with a quote goes on until its quotes are even."""
+    nothing = F.lit(None).cast("string")
+
+    def add(state: Column, piece: Column) -> Column:
+        field = F.when(state["open"].isNull(), piece).otherwise(F.concat(state["open"], F.lit(delimiter), piece))
+        quotes = F.length(field) - F.length(F.replace(field, F.lit(QUOTE), F.lit("")))
+        closed = ~field.startswith(QUOTE) | (quotes % 2 == 0)
+        fields = F.when(closed, F.concat(state["fields"], F.array(field))).otherwise(state["fields"])
+        return F.struct(fields.alias("fields"), F.when(closed, nothing).otherwise(field).alias("open"))
+
+    def finish(state: Column) -> Column:
+        return F.when(state["open"].isNull(), state["fields"]).otherwise(F.concat(state["fields"], F.array(state["open"])))
+
+    start = F.struct(F.array().cast("array<string>").alias("fields"), nothing.alias("open"))
+    return F.aggregate(pieces, start, add, finish)
+
+
 def dataset_delimiters(datasets: DataFrame) -> list[str]:
     """The distinct delimiters of the dataset settings (one row per dataset)."""
     return sorted(r["delimiter"] for r in datasets.select("delimiter").distinct().collect() if r["delimiter"] is not None)

@@ -71,11 +71,14 @@ def scan_path_sql(spark: SparkSession, path: str, columns: str = "*") -> DataFra
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when Spark can list Parquet data at ``path`` (no data is read)."""
+    """True when Spark can list Parquet data at ``path`` (no data is read).
+    Any other failure than a missing path is raised."""
     from pyspark.errors import AnalysisException
 
     try:
         spark.read.schema("x string").parquet(path)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False

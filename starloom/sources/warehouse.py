@@ -129,7 +129,8 @@ class Warehouse:
         base = f"{self.root}/{table}"
         if sub is not None:
             base = f"{base}/{sub}"
-        return f"{base}/v{version:06d}-{self.run_id}"
+        # A folder of its own for every write, so a failed one can be retried.
+        return f"{base}/v{version:06d}-{self.run_id}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, records: list[tuple[str, str, int, str | None]]) -> None:
         """Publish parts in one step: one single-file append to the log."""
@@ -228,7 +229,10 @@ class Warehouse:
         """
         try:
             files = self.spark.read.parquet(path).inputFiles()
-        except AnalysisException:
+        except AnalysisException as error:
+            # A write of no rows leaves no part to infer a schema from.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
             return {}
         marker = f"/{PART_COLUMN}="
         parts = {}

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.silver import build_silver
+from starloom.operators.watermark import advance_watermark
 from starloom.plans import gold, landing
 from starloom.plans.common import open_warehouse
-from starloom.schema import FACT_SALES, SOURCE_SCHEMA
+from starloom.schema import DIMENSIONS, FACT_SALES, SOURCE_SCHEMA
 from starloom.sources.landing import match_datasets
 from starloom.sources.tables import LANDED_LINES_SCHEMA, SOURCE_DATASETS_SCHEMA, table_path
 from starloom.sources.warehouse import Warehouse
@@ -91,15 +93,15 @@ def streaming_branch_units_per_year(spark: SparkSession, tables_dir: str) -> Dat
 def ingest_landing_stream(wh: Warehouse, landing_path: str, datasets_path: str, files_per_batch: int = 1) -> None:
     """Ingest landed lines as their files arrive.
 
-    Each micro-batch goes through the batch ingest, which loads only
-    deliveries newer than those already loaded; a replayed micro-batch is
-    therefore a no-op, and a later delivery of a path replaces its rows.
+    Each micro-batch goes through the batch ingest. The lines of a delivery
+    may be spread over micro-batches; a replayed line replaces itself, and a
+    later delivery of a path replaces the rows of earlier ones.
     """
     stream = file_stream(wh.spark, landing_path, LANDED_LINES_SCHEMA, files_per_batch)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         datasets = batch.sparkSession.read.schema(SOURCE_DATASETS_SCHEMA).parquet(datasets_path)
-        landing.ingest_new_deliveries(wh, batch, datasets)
+        landing.ingest_new_deliveries(wh, batch, datasets, continued=True)
 
     run_until_caught_up(stream, checkpoint_of(wh, "landed_files"), publish)
 
@@ -114,16 +116,28 @@ def stream_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- star load -----------------------------------------------------------------
 def load_star_stream(wh: Warehouse, source_path: str, files_per_batch: int = 1) -> None:
-    """Load the star from source files arriving in sale-day order.
+    """Load the star from source files arriving in any order.
 
-    Each micro-batch is one increment: dimensions, then the fact, then the
-    watermark. Rows at or below the watermark are not loaded again, so a
-    replayed micro-batch changes nothing.
+    Each micro-batch is kept as a bronze part of its own. The days it touches
+    are then loaded again from all of bronze, so it does not matter how a day
+    is spread over files, and a replayed micro-batch changes nothing. Member
+    names also come from all of bronze: a late file can't bring back an older
+    one. Rows without a date_id are never loaded.
     """
     stream = file_stream(wh.spark, source_path, SOURCE_SCHEMA, files_per_batch)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        gold.run_increment(wh, batch)
+        part = f"stream-{batch_id:09d}"
+        wh.replace_part(gold.BRONZE_TABLE, part, batch.where(F.col("date_id").isNotNull()))
+        new_days = wh.read(gold.BRONZE_TABLE, SOURCE_SCHEMA, parts=[part]).select("date_id").distinct()
+        high = new_days.agg(F.max("date_id")).first()[0]
+        if high is None:
+            return
+        bronze = wh.read(gold.BRONZE_TABLE, SOURCE_SCHEMA)
+        gold.load_dimensions(wh, build_silver(bronze), DIMENSIONS)
+        touched = bronze.join(new_days, "date_id", "left_semi").select(*SOURCE_SCHEMA.fieldNames())
+        gold.load_fact(wh, build_silver(touched))
+        advance_watermark(wh, max(high, gold.current_low(wh) or high))
 
     run_until_caught_up(stream, checkpoint_of(wh, "star"), publish)
 
@@ -145,7 +159,7 @@ def maintain_landing_volume(wh: Warehouse, landing_path: str, datasets_path: str
     into per-dataset hours: the dataset match runs once per file, not per line.
     """
     stream = file_stream(wh.spark, landing_path, LANDED_LINES_SCHEMA, files_per_batch)
-    per_file = stream.groupBy(F.date_trunc("hour", "landed_at").alias("window_start"), "file_path").agg(
+    per_file = stream.groupBy(F.window("landed_at", "1 hour").start.alias("window_start"), "file_path").agg(
         F.count(F.lit(1)).alias("lines")
     )
 

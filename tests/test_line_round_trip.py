@@ -35,3 +35,12 @@ def test_encoded_fields_round_trip(spark):
     parsed = df.select("i", F.transform(fields, unquote_field).alias("values"))
     got = {r["i"]: list(r["values"]) for r in parsed.collect()}
     assert got == expected
+
+
+def test_stray_quotes_and_very_many_quotes(spark):
+    """A quote inside a plain field is ordinary, and long runs of quotes in a
+    field neither fail nor split it."""
+    many = '"' + '""' * 10_000 + '"'
+    df = spark.createDataFrame([('a,b"c,d',), (f"x,{many},y",), ('"a,b",c',)], "line string").coalesce(1)
+    got = [r[0] for r in df.select(split_fields(F.col("line"), F.lit(","), [","])).collect()]
+    assert got == [["a", 'b"c', "d"], ["x", many, "y"], ['"a,b"', "c"]]

@@ -7,8 +7,9 @@ import collections
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.plans import landing, silver
+from starloom.plans import gold, landing, silver
 from starloom.plans.common import open_warehouse
+from starloom.schema import DIM_BRANCH
 from starloom.session import new_work_dir
 from starloom.sources.tables import read_table, table_path
 from starloom.streaming import jobs
@@ -50,3 +51,30 @@ def test_landed_files_stream_equals_the_batch_ingest(spark, sf0001):
     jobs.ingest_landing_stream(wh, folder, datasets)
     jobs.ingest_landing_stream(wh, folder, datasets)
     assert rows(landing.ingested_rows(wh)) == rows(landing.ingest_landed_files(spark, sf0001))
+
+
+def in_stored_order(spark, df, pieces):
+    """The rows cut into files in stored order, so that files end in the
+    middle of a day or a delivery."""
+    return split_into_files(spark, df.coalesce(1).withColumn("_order", F.monotonically_increasing_id()), F.col("_order"), pieces)
+
+
+def test_landed_deliveries_cut_across_files(spark, sf0001):
+    folder = in_stored_order(spark, read_table(spark, sf0001, "landed_lines"), 3)
+    wh = open_warehouse(spark, "stream-landing-cut")
+    for _ in range(2):
+        jobs.ingest_landing_stream(wh, folder, table_path(sf0001, "source_datasets"))
+    assert rows(landing.ingested_rows(wh)) == rows(landing.ingest_landed_files(spark, sf0001))
+
+
+def test_star_from_days_cut_across_files(spark, sf0001):
+    source = read_table(spark, sf0001, "cars_data").where("date_id between 'DT20240301' and 'DT20240320'")
+    folder = in_stored_order(spark, source, 3)
+    wh = open_warehouse(spark, "stream-star-cut")
+    for _ in range(2):
+        jobs.load_star_stream(wh, folder)
+    whole = open_warehouse(spark, "batch-star")
+    gold.run_increment(whole, source)
+    assert rows(gold.fact_with_natural_ids(wh)) == rows(gold.fact_with_natural_ids(whole))
+    names = ["branch_id", "branch_name"]
+    assert rows(wh.read("dim_branch", DIM_BRANCH.schema).select(*names)) == rows(whole.read("dim_branch", DIM_BRANCH.schema).select(*names))

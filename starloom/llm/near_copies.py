@@ -4,8 +4,10 @@ Two documents are linked when their Jaccard similarity reaches a percentage.
 No pair of documents is compared without a reason:
 
 1. Each set is cut by hash into more parts than two linked sets can have
-   differences, so linked sets agree on a whole part. Documents that agree on
-   a part form a group around one of them.
+   differences, so linked sets agree on several whole parts. Each document
+   leaves out its most frequent parts, one fewer than it must share with any
+   other, so that passages many documents quote don't bring them together.
+   Documents that agree on one of the other parts form a group around one.
 2. A group keeps a common token set, the tokens that most members have, and for
    each member only its differences from it. Most members link to the one that
    differs least, which takes one comparison each.
@@ -32,6 +34,7 @@ from starloom.session import new_work_dir
 
 BLOCK = 1_000  # members of a group that are compared with each other at once
 BUCKET_ROWS = 20_000  # rows that a task compares at once
+MOST_LEFT_OUT = 2**15 - 1  # frequent parts that a document leaves out
 
 # Few documents are in a group. A Bloom filter of their ids, whose size Spark
 # bounds, keeps most other texts out of the shuffle.
@@ -50,7 +53,7 @@ def shingles(text: str | None, size: int, words: WordHashes) -> np.ndarray:
 
 class Parts:
     """Cuts sets into parts so that sets with the given similarity in percent
-    agree on at least one whole part."""
+    agree on at least one whole part, and mostly on more."""
 
     def __init__(self, percent: int):
         self.percent, self.less, self.more = percent, 100 - percent, 100 + percent
@@ -66,14 +69,15 @@ class Parts:
         parts = differ + 1 + differ // 6 + 2
         return differ, np.array([k * 2**64 // parts for k in range(parts)], np.uint64)
 
-    def of(self, tokens: np.ndarray) -> np.ndarray:
-        """The hashes of a set's parts, for every level it may meet others on."""
+    def of(self, tokens: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """For every level that a set may meet others on, the hashes of its
+        parts, and how many more than one of them it shares with any linked set."""
         n = len(tokens)
         if n == 0:
-            return np.zeros(0, np.int64)
+            return [(0, np.zeros(0, np.int64))]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens))])
         if n < self.first:
-            return mix(sums[-1:]).astype(np.int64)
+            return [(0, mix(sums[-1:]).astype(np.int64))]
         while self.bounds[-1] <= 2 * n:
             self.bounds.append(self.bounds[-1] * 3 // 2 + 1)
         own = int(np.searchsorted(self.bounds, n, "right")) - 1
@@ -83,9 +87,11 @@ class Parts:
             cuts = np.append(np.searchsorted(tokens, begins), n)
             hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + begins + np.uint64(level + 1))
             filled = cuts[1:] > cuts[:-1]
-            # One of more filled parts than differences is equal in both sets.
-            found.append(hashes[filled] if filled.sum() > differ else hashes)
-        return np.concatenate(found).astype(np.int64)
+            # A difference changes one part, so the filled parts beyond the
+            # number of differences are equal in both sets.
+            more = int(filled.sum()) - differ - 1
+            found.append((more, hashes[filled].astype(np.int64)) if more >= 0 else (0, hashes.astype(np.int64)))
+        return found
 
 
 def _forest(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple[int, int]]:
@@ -146,14 +152,25 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def _links(documents: DataFrame, parts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents that are connected at all.
-    documents: doc, text; parts: doc, part, without those of equal texts."""
+    documents: doc, text; parts: doc, part and cut (the text and level it
+    belongs to, with the number of parts to leave out in its low bits), without
+    those of equal texts."""
     spark = documents.sparkSession
     less, more = 100 - percent, 100 + percent
     by_part = Window.partitionBy("part")
-    grouped = parts.repartition("part").withColumn("group", F.min("doc").over(by_part)).withColumn("last", F.max("doc").over(by_part))
-    grouped = grouped.where("group < last").select("group", "doc").distinct()
+    shared = parts.repartition("part").withColumn("group", F.min("doc").over(by_part)).withColumn("last", F.max("doc").over(by_part))
+    shared = shared.withColumn("times", F.count("*").over(by_part)).where("group < last")
+    # All documents rank parts alike, so the rarest part that two linked ones
+    # share has the other shared ones above it, and neither leaves it out.
+    place = F.row_number().over(Window.partitionBy("doc", "cut").orderBy(F.desc("times"), "part"))
+    kept = shared.withColumn("place", place).where(F.col("place") > F.col("cut").bitwiseAND(MOST_LEFT_OUT))
+    met_path = new_work_dir(spark, "met")
+    kept.select("group", "doc").distinct().write.parquet(met_path)
+    met = spark.read.parquet(met_path)
+    # The first document may have left the part out; the next takes its place.
+    centres = met.groupBy("group").agg(F.min("doc").alias("centre"), F.max("doc").alias("last")).where("centre < last")
     groups_path = new_work_dir(spark, "groups")
-    grouped.write.parquet(groups_path)
+    met.join(centres, "group").select(F.col("centre").alias("group"), "doc").distinct().write.parquet(groups_path)
     grouped = spark.read.parquet(groups_path)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,12 +179,16 @@ def _links(documents: DataFrame, parts: DataFrame, size: int, percent: int) -> D
             yield pd.DataFrame({"doc": batch["doc"], "tokens": [shingles(t, size, words).astype(np.int64) for t in batch["text"]]})
 
     wanted_path = new_work_dir(spark, "wanted")
-    grouped.groupBy("doc").agg(F.min("group").alias("group")).write.parquet(wanted_path)
+    grouped.groupBy("doc").agg(F.min("group").alias("group"), F.max("group").alias("last")).write.parquet(wanted_path)
+
+    def tokens_of(condition: str) -> DataFrame:
+        wanted = spark.read.parquet(wanted_path).where(condition).select("doc")
+        return documents.join(wanted, "doc").mapInPandas(sets, "doc long, tokens array<long>")
+
     # Always true, but a comparison makes Spark filter the texts before it
     # shuffles them for the join; see RUNTIME_FILTER.
-    wanted = spark.read.parquet(wanted_path).where("group <= doc").select("doc")
-    tokens = documents.join(wanted, "doc").mapInPandas(sets, "doc long, tokens array<long>")
-    centre = tokens.select(F.col("doc").alias("group"), F.col("tokens").alias("centre"))
+    tokens = tokens_of("group <= doc")
+    centre = tokens_of("last = doc").select(F.col("doc").alias("group"), F.col("tokens").alias("centre"))
     members = grouped.join(tokens, "doc").join(centre, "group")
     off = F.concat(F.array_except("tokens", "centre"), F.array_except("centre", "tokens"))
     members_path = new_work_dir(spark, "members")
@@ -236,16 +257,22 @@ def near_copies(df: DataFrame, size: int = 5, percent: int = 80, id_col: str = "
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, parts = WordHashes(), Parts(percent)
         for batch in batches:
-            sets = [shingles(t, size, words) for t in batch["text"]]
-            yield pd.DataFrame({"doc": batch["doc"], "same": batch["same"], "n": [len(s) for s in sets], "parts": [parts.of(s) for s in sets]})
+            rows = []
+            for doc, same, text in zip(batch["doc"], batch["same"], batch["text"], strict=True):
+                tokens = shingles(text, size, words)
+                for level, (more, hashes) in enumerate(parts.of(tokens)):
+                    cut = (same >> 16 << 1 | level) << 15 | min(more, MOST_LEFT_OUT)
+                    rows.append((doc, same, len(tokens), level, cut, hashes))
+            yield pd.DataFrame(rows, columns=["doc", "same", "n", "level", "cut", "parts"]).astype({"doc": "Int64"})
 
     path = new_work_dir(spark, "parts")
-    source.mapInPandas(cut, "doc long, same long, n long, parts array<long>").write.parquet(path)
-    found = spark.read.parquet(path)
+    source.mapInPandas(cut, "doc long, same long, n long, level int, cut long, parts array<long>").write.parquet(path)
+    levels = spark.read.parquet(path)
+    found = levels.where("level = 0")  # one row for every row of df
     # Equal texts are one document from here on, the one with the smallest id.
     first = found.where("n > 0 and doc is not null").groupBy("same").agg(F.min("doc").alias("first"))
-    firsts = found.join(first.withColumnRenamed("first", "doc"), ["same", "doc"], "left_semi")
-    links = _links(source.select("doc", "text"), firsts.select("doc", F.explode("parts").alias("part")), size, percent)
+    firsts = levels.join(first.withColumnRenamed("first", "doc"), ["same", "doc"], "left_semi")
+    links = _links(source.select("doc", "text"), firsts.select("doc", "cut", F.explode("parts").alias("part")), size, percent)
     copies = found.select("doc", "same").join(first, "same").where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b"))
     component = smallest_reachable(links.unionByName(copies))
     joined = found.select("doc", "n").join(component.withColumnRenamed("node", "doc"), "doc", "left")

@@ -57,6 +57,9 @@ def source_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("text").alias("max_text"),
         F.max(F.length("text")).alias("max_len"),
     )
+    # An empty source still has its columns.
+    names = spark.createDataFrame([(c,) for c in SOURCE_COLUMNS], "column_name string")
+    profile = names.join(profile, "column_name", "left").fillna(0, ["total_rows", "nulls", "distinct_values"])
     return profile.select(
         "column_name",
         F.col("total_rows").cast("bigint").alias("total_rows"),
@@ -243,6 +246,9 @@ def key_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(is_key & repeated, 1)).alias("repeated_keys"),
         F.max("key").alias("max_key"),
     )
+    # An empty dimension still has its row.
+    names = spark.createDataFrame([(d.name,) for d in DIMENSIONS], "dimension string")
+    stats = names.join(stats, "dimension", "left").fillna(0, [c for c in stats.columns if c not in ("dimension", "max_key")])
     return stats.select(
         "dimension",
         *(F.col(c).cast("bigint").alias(c) for c in ("total_rows", "null_ids", "repeated_ids", "null_keys", "repeated_keys", "max_key")),

@@ -168,10 +168,17 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Replace a whole table; earlier parts are retired in the same commit."""
-        version, path = self.stage(table, df)
-        retired = [(table, p, version, None) for p in self.parts(table) if p != WHOLE]
-        self.commit([(table, WHOLE, version, path), *retired])
-        return path
+        return self.replace_all({table: df})[table]
+
+    def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Replace several whole tables in one commit; returns their folders."""
+        records, paths = [], {}
+        for table, df in tables.items():
+            version, paths[table] = self.stage(table, df)
+            records.append((table, WHOLE, version, paths[table]))
+            records += [(table, p, version, None) for p in self.parts(table) if p != WHOLE]
+        self.commit(records)
+        return paths
 
     def replace_part(self, table: str, part: str, df: DataFrame) -> str:
         """Replace one named part of a table, leaving the others untouched."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.plans import gold, intake, quality, sales_reports, silver, statistics
+from starloom.plans import gold, intake, quality, repair, sales_reports, silver, statistics
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -55,6 +55,8 @@ CASES = [
     (gold.incremental_load, gold.INCREMENTAL_LOAD_SQL),
     (gold.initial_full_load, gold.INITIAL_FULL_LOAD_SQL),
     (gold.reload_late_rows, gold.RELOAD_LATE_ROWS_SQL),
+    (repair.clean_source_sales, repair.CLEAN_SOURCE_SALES_SQL),
+    (repair.merge_duplicate_members, repair.MERGE_DUPLICATE_MEMBERS_SQL),
 ]
 
 
@@ -65,8 +67,13 @@ def test_query_matches_duckdb(spark, sf0001, query, sql):
 
 @pytest.mark.parametrize(
     "query,sql",
-    [(silver.branch_units_per_year, silver.BRANCH_UNITS_PER_YEAR_SQL), (gold.load_dim_branch, gold.LOAD_DIM_BRANCH_SQL)],
-    ids=["branch_units_per_year", "load_dim_branch"],
+    [
+        (silver.branch_units_per_year, silver.BRANCH_UNITS_PER_YEAR_SQL),
+        (gold.load_dim_branch, gold.LOAD_DIM_BRANCH_SQL),
+        (repair.clean_source_sales, repair.CLEAN_SOURCE_SALES_SQL),
+        (repair.merge_duplicate_members, repair.MERGE_DUPLICATE_MEMBERS_SQL),
+    ],
+    ids=["branch_units_per_year", "load_dim_branch", "clean_source_sales", "merge_duplicate_members"],
 )
 def test_odd_tables_match_duckdb(spark, data_root, query, sql):
     odd = f"{data_root}/odd"

@@ -4,7 +4,7 @@ Five stages run one after another; each works on the documents that the stage
 before has kept, written as Parquet in between:
 
 quality            documents that the quality classifier rejects go
-near_copies        one document of each group of near copies stays
+near_copies        one document of each group of copies and near copies stays
 repeated_passages  passages that occur elsewhere are cut out of the texts
 benchmark_leaks    documents that hold a benchmark item go
 packing            what is left is tokenised and packed into sequences
@@ -30,11 +30,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word runs, directly or
-    through others, keep the one with the smallest id. Documents without words
-    stay, and so do rows with a null id."""
-    found = near_copies.near_copies(docs, size=5, percent=80)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of texts that share four fifths of their five-word runs, directly or
+    through others, keep the one with the smallest id, and of repeated rows one.
+    Texts without words stay. A text without an id stays if no other is like it,
+    and different texts with the same id are documents of their own."""
+    ids = docs.agg(F.count("*"), F.count("doc_id"), F.count_distinct("doc_id")).first()
+    if len(set(ids)) == 1:
+        found = near_copies.near_copies(docs, size=5, percent=80)
+        return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # Ids don't tell all rows apart, so rows get a key of their own.
+    rows = docs.dropDuplicates(["doc_id", "text"]).withColumn("row key", F.xxhash64("doc_id", "text"))
+    found = near_copies.near_copies(rows, size=5, percent=80, id_col="row key")
+    choice = F.struct(F.col("doc_id").isNull().alias("no id"), "doc_id", "row key")
+    kept = rows.select("doc_id", "row key").join(found, "row key").groupBy("component_id").agg(F.min(choice).alias("kept"))
+    return rows.join(kept.select("kept.row key"), "row key", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,3 +26,15 @@ def test_stages_on_a_table(spark, data_root, tokenizer_dir):
     packed = corpus_pipeline.run(spark, tables)
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     assert 0.5 * documents.count() < packed.select("doc_id").distinct().count() < documents.count()
+
+
+def test_a_repeated_row_comes_out_once_with_its_whole_text(spark, odd_rows):
+    text, other = odd_rows[8][1], odd_rows[6][1][:3000]
+    rows = [(8, text), (8, text), (9, text), (None, text), (8, other), (None, other[:1000]), (None, "no id"), (3, "")]
+    docs = spark.createDataFrame([(*r, None, None, None) for r in rows], SCHEMA)
+    path = new_work_dir(spark, "one-copy")
+    corpus_pipeline.keep_one_copy(spark, docs, "").write.parquet(path)
+    kept = spark.read.parquet(path)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(8, text), (8, other), (None, other[:1000]), (None, "no id"), (3, "")], key=str)
+    whole = corpus_pipeline.cut_repeated_passages(spark, kept.where("text <> ''").where("length(text) <> 1000"), "")
+    assert sorted((r.text for r in whole.collect())) == sorted([text, other, "no id"])

@@ -1,14 +1,17 @@
 """Recognise licences in whole texts by the order of their sentences.
 
-A text is split into sentences, each is normalised and looked up among known
-licence sentences, and the resulting sequence of sentence numbers is matched
-against rules: a licence is found where its sentences follow one another in
-order, with at most ``MAX_GAP`` other sentences between two of them.
+Comment marks are taken off, a text is split into sentences, each is
+normalised, and known licence sentences are looked up wherever they begin and
+end with sentences of the text, however the lines are wrapped. The resulting
+sequence of sentence numbers is matched against rules: a licence is found where
+its sentences follow one another in order, with at most ``MAX_GAP`` other
+sentences between two of them.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,56 +19,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GAP = 2
+OPEN_CHARS = 100  # that "..." in a rule's sentence can stand for
 
-# Licence and the sentences that state it, in order, in plain words.
+
+def _notice(licence: str, *sentences: str, least: int = 1) -> list[tuple[str, list[str]]]:
+    """Rules for a notice that may break off after its ``least`` sentences."""
+    return [(licence, list(sentences[:n])) for n in range(least, len(sentences) + 1)]
+
+
+def _gnu(name: str, title: str, version: str) -> list[tuple[str, list[str]]]:
+    """The notices of a GNU licence, with and without later versions."""
+    terms = f"... is free software: you can redistribute it and/or modify it under the terms of the GNU {title}"
+    published = "as published by the Free Software Foundation"
+    rest = [
+        "... distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
+        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
+        f"See the GNU {title} for more details",
+    ]
+    only = [f"{terms} version {version} {published}", f"{terms}, version {version}, {published}", f"{terms} {published}, version {version}", f"{terms} {published}, version {version} of the License"]
+    return [
+        *_notice(f"{name}-or-later", f"{terms} {published}, either version {version} ... or (at your option) any later version", *rest),
+        *(rule for sentence in dict.fromkeys(only) for rule in _notice(f"{name}-only", sentence, *rest)),
+    ]
+
+
+_BSD = [
+    "... Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+    "... Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+]
+_BSD_ADVERTS = "... All advertising materials mentioning features or use of this software must display the following acknowledgement"
+_BSD_NAMES = [
+    "... Neither the name of ... may be used to endorse or promote products derived from this software without specific prior written permission",
+    "... The name of ... may not be used to endorse or promote products derived from this software without specific prior written permission",
+]
+_MIT_GRANT = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions'
+_MIT = [
+    "The above copyright notice and this permission notice ... shall be included in all copies or substantial portions of the Software",
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT',
+    "IN NO EVENT SHALL ... BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE",
+]
+_ISC = [
+    "Permission to use, copy, modify, and ... distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    'THE SOFTWARE IS PROVIDED "AS IS" AND ... DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS',
+]
+
+# Licence and the sentences that state it, in order, in plain words; "..."
+# stands for names and other words that differ from notice to notice.
 LICENCE_RULES = [
     ("MIT", ["released under the MIT License"]),
     ("MIT", ["licensed under the MIT License"]),
     ("MIT", ["this project is licensed under the terms of the MIT license"]),
-    (
-        "MIT",
-        [
-            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
-            'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT',
-        ],
-    ),
+    *_notice("MIT", *_MIT, least=2),
+    *_notice("MIT", _MIT_GRANT, *_MIT, least=3),
     ("Apache-2.0", ["Licensed under the Apache License, Version 2.0"]),
-    ("Apache-2.0", ['Licensed under the Apache License, Version 2.0 (the "License")', "you may not use this file except in compliance with the License"]),
-    ("Apache-2.0", ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License', "You may obtain a copy of the License at"]),
-    ("GPL-3.0", ["this work is licensed under the GNU General Public License, version 3"]),
-    ("GPL-3.0", ["licensed under the GNU General Public License, version 3"]),
-    (
-        "GPL-3.0-or-later",
-        [
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-            "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
-        ],
-    ),
-    (
-        "BSD-3-Clause",
-        [
-            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
-            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-            "may be used to endorse or promote products derived from this software without specific prior written permission",
-        ],
-    ),
-    (
-        "BSD-2-Clause",
-        [
-            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
-            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-        ],
+    ("Apache-2.0", ['Licensed under the Apache License, Version 2.0 (the "License")']),
+    *_notice(
+        "Apache-2.0",
+        '... under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
+        "You may obtain a copy of the License at ... apache.org/licenses/LICENSE-2.0",
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied',
+        "See the License for the specific language governing permissions and limitations under the License",
     ),
+    *((f"GPL-{v}.0", [f"{start} under the GNU General Public License, version {v}"]) for v in (2, 3) for start in ("this work is licensed", "licensed")),
+    *_gnu("GPL-2.0", "General Public License", "2"),
+    *_gnu("GPL-3.0", "General Public License", "3"),
+    *_gnu("LGPL-2.0", "Library General Public License", "2"),
+    *_gnu("LGPL-2.1", "Lesser General Public License", "2.1"),
+    *_gnu("LGPL-3.0", "Lesser General Public License", "3"),
+    *_gnu("AGPL-3.0", "Affero General Public License", "3"),
+    *(("BSD-4-Clause", [*_BSD, _BSD_ADVERTS, names]) for names in _BSD_NAMES),
+    *(("BSD-3-Clause", [*_BSD, names]) for names in _BSD_NAMES),
+    ("BSD-2-Clause", _BSD),
+    *_notice("ISC", *_ISC),
     ("CC-BY-NC-4.0", ["licensed under CC BY-NC 4.0"]),
     ("CC-BY-4.0", ["licensed under CC BY 4.0"]),
     ("CC-BY-SA-4.0", ["licensed under CC BY-SA 4.0"]),
-    ("MPL-2.0", ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "If a copy of the MPL was not distributed with this file, You can obtain one at"]),
+    *_notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "If a copy of the MPL was not distributed with this file, You can obtain one at ... mozilla.org/MPL/2.0/"),
 ]
 
 # A sentence ends at a line break that a blank line or a capitalised word follows, or at
 # a stop before white space; line breaks inside a sentence are only spaces.
 _SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n(?=\s*(?:\n|[A-Z][a-z]|[0-9*]))")
 _NOT_WORD = re.compile(r"[\W_]+")
+_BLOCK_COMMENT = re.compile(r"/\*.*?\*/", re.S)
+_STARS = re.compile(r"^[ \t]*\*+", re.M)
+_LINE_MARK = re.compile(r"^[ \t]*(?:[/#;%!>-]+|dnl\b|rem\b|REM\b)", re.M)
 
 
 def normalise(sentence: str) -> str:
@@ -73,37 +111,66 @@ def normalise(sentence: str) -> str:
     return _NOT_WORD.sub(" ", sentence.lower()).strip()
 
 
+def without_comment_marks(text: str) -> str:
+    """The text without the marks that make its lines comments."""
+    return _LINE_MARK.sub("", _BLOCK_COMMENT.sub(lambda m: _STARS.sub("", m[0]), text))
+
+
 class LicenceRules:
     """Licence sentences by number, and the rules as sequences of numbers."""
 
     def __init__(self, rules: list[tuple[str, list[str]]]):
-        self.numbers: dict[str, int] = {}
+        numbers: dict[str, int] = {}
         self.starting: dict[int, list[tuple[str, list[int]]]] = {}
         for licence, sentences in rules:
-            # Stops inside a rule's sentence split it just as they split texts.
-            parts = [p for s in sentences for p in map(normalise, _SENTENCE_END.split(s)) if p]
-            ids = [self.numbers.setdefault(p, len(self.numbers)) for p in parts]
+            ids = [numbers.setdefault(s, len(numbers)) for s in sentences]
             self.starting.setdefault(ids[0], []).append((licence, ids))
-        for found in self.starting.values():
-            found.sort(key=lambda rule: -len(rule[1]))
+        self.sentences = []
+        for sentence in numbers:
+            parts = [normalise(p) for p in sentence.split("...")]
+            fixed = [p for p in parts if p]
+            pattern = re.compile(rf"\b{f'(?: .{{1,{OPEN_CHARS}}}?)? '.join(fixed)}\b")
+            self.sentences.append((max(fixed, key=len), pattern, not parts[0]))
+
+    def _known(self, text: str) -> list[tuple[int, int, int]]:
+        """(first sentence, last sentence, number) of the licence sentences."""
+        sentences = [(i, n) for i, s in enumerate(_SENTENCE_END.split(without_comment_marks(text))) if (n := normalise(s))]
+        words = " ".join(n for _, n in sentences)
+        wanted = [(k, *rule) for k, (longest, *rule) in enumerate(self.sentences) if longest in words]
+        if not wanted:
+            return []
+        begins, ends, at = [], {}, 0
+        for i, n in sentences:
+            begins.append(at)
+            ends[at + len(n)] = i
+            at += len(n) + 1
+        found = []
+        for k, pattern, open_start in wanted:
+            for match in pattern.finditer(words):
+                first = bisect_right(begins, match.start()) - 1
+                if match.end() in ends and match.start() - begins[first] <= (OPEN_CHARS if open_start else 0):
+                    found.append((sentences[first][0], ends[match.end()], k))
+        return sorted(found)
 
     def recognise(self, text: str) -> list[tuple[str, int, int]]:
         """(licence, first sentence, last sentence) for every match in order;
-        the longest rule wins and no sentence serves two matches."""
-        known = [(i, self.numbers[n]) for i, s in enumerate(_SENTENCE_END.split(text)) if (n := normalise(s)) in self.numbers]
-        matches, k = [], 0
-        while k < len(known):
-            for licence, ids in self.starting.get(known[k][1], []):
-                end = k
+        the longest match wins and no sentence serves two matches."""
+        known = self._known(text)
+        matches, free, best = [], 0, None
+        for k, (first, _, number) in enumerate(known):
+            if first < free:
+                continue
+            for licence, ids in self.starting.get(number, []):
+                last = known[k][1]
                 for wanted in ids[1:]:
-                    end = next((j for j in range(end + 1, len(known)) if known[j][1] == wanted and known[j][0] - known[end][0] <= MAX_GAP + 1), -1)
-                    if end < 0:
+                    last = next((b for a, b, n in known[k + 1 :] if n == wanted and 0 < a - last <= MAX_GAP + 1), -1)
+                    if last < 0:
                         break
-                if end >= 0:
-                    matches.append((licence, known[k][0], known[end][0]))
-                    k = end
-                    break
-            k += 1
+                if last >= 0 and (best is None or (last, len(ids)) > best[0]):
+                    best = ((last, len(ids)), licence)
+            if best and (k + 1 == len(known) or known[k + 1][0] > first):
+                matches.append((best[1], first, best[0][0]))
+                free, best = best[0][0] + 1, None
         return matches
 
 

@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.hashing import WordHashes, sequence_hashes
+from starloom.session import new_work_dir
 
 RUN_WORDS = 8  # a run of so many words on two pages of a host is boilerplate
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[/!?a-zA-Z][^>]*\Z", re.S)
-# Whether a page marks its main text.
-_MARKED = r"(?i)<(article|main)[\s>/]|articleBody"
 _RAW = {"script", "style", "template", "noscript", "textarea", "iframe", "svg", "math", "title"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
@@ -37,12 +36,13 @@ _HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true)
 _SPACE = re.compile(r"\s+")
 
 
-def page_blocks(page: str, marked: bool) -> list[str]:
-    """The text blocks of a page in order; only those in elements that hold the
-    main text if the page has ``marked`` it."""
+def page_blocks(page: str) -> tuple[list[str], bool]:
+    """The text blocks of a page in order, and whether it marks its main text;
+    if so, only the blocks in the elements that hold it."""
     blocks: list[tuple[str, bool]] = []
     parts: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, left out, main text
+    marked = False
     at, end = 0, len(page)
 
     def close() -> None:
@@ -80,9 +80,10 @@ def page_blocks(page: str, marked: bool) -> list[str]:
             main = main or name in ("article", "main") or "articleBody" in token[3]
             header = name == "header" and main  # the article's own header holds its title
             out = out or (name in _CHROME and not header) or (name not in ("html", "body", "article", "main") and bool(_CHROME_NAMES.search(names))) or bool(_HIDDEN.search(token[3]))
+            marked = marked or (main and not out)
             open_tags.append((name, out, main))
     close()
-    return [text for text, main in blocks if main or not marked]
+    return [text for text, main in blocks if main or not marked], marked
 
 
 def _run_hashes(blocks: list[str], words: WordHashes) -> np.ndarray:
@@ -100,15 +101,14 @@ def _unique_text(blocks: list[str], repeated: np.ndarray, words: WordHashes) ->
 
 
 def _without_repeats(pages: DataFrame) -> DataFrame:
-    """Text of unmarked pages (id, url, html) without runs of words that also
+    """Text of unmarked pages (id, url, blocks) without runs of words that also
     occur on another page of their host."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
         for batch in batches:
-            blocks = [page_blocks(page, False) for page in batch["html"]]
-            runs = [np.unique(_run_hashes(b, words)).astype(np.int64) for b in blocks]
-            yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "blocks": blocks, "runs": runs})
+            runs = [np.unique(_run_hashes(list(b), words)).astype(np.int64) for b in batch["blocks"]]
+            yield pd.DataFrame({"host": batch["host"], "page": batch["page"], "runs": runs})
 
     def unique(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
@@ -118,15 +118,15 @@ def _without_repeats(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": text})
 
     kind = pages.schema["id"].dataType.simpleString()
-    streams = pages.mapInPandas(read, f"id {kind}, url string, blocks array<string>, runs array<long>")
     host = F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit(""))
     # Pages with the same text are one page; they don't make it boilerplate.
-    streams = streams.select("*", host.alias("host"), F.xxhash64("blocks").alias("page"))
-    runs = streams.select("host", "page", F.explode("runs").alias("run"))
+    streams = pages.select("*", host.alias("host"), F.xxhash64("blocks").alias("page"))
+    runs = streams.select("host", "page", "blocks").mapInPandas(read, "host string, page long, runs array<long>")
+    runs = runs.select("host", "page", F.explode("runs").alias("run"))
     # A suffix array would show runs that share their first words side by side.
     repeated = runs.groupBy("host", "run").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a <> b").select("host", "run")
     by_page = runs.distinct().join(repeated, ["host", "run"]).groupBy("host", "page").agg(F.collect_set("run").alias("repeated"))
-    found = streams.drop("runs").join(by_page, ["host", "page"], "left").select("id", "url", "blocks", "repeated")
+    found = streams.join(by_page, ["host", "page"], "left").select("id", "url", "blocks", "repeated")
     return found.mapInPandas(unique, f"id {kind}, url string, text string")
 
 
@@ -141,10 +141,15 @@ def extract_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": [" ".join(page_blocks(page, True)) for page in batch["html"]]})
-
-    marked = source.where(F.col("html").rlike(_MARKED)).mapInPandas(read, f"id {source.schema['id'].dataType.simpleString()}, url string, text string")
-    pages = marked.unionByName(_without_repeats(source.where(~F.col("html").rlike(_MARKED))))
+            found = [page_blocks(page) for page in batch["html"]]
+            yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "blocks": [b for b, _ in found], "marked": [m for _, m in found]})
+
+    # Only a page that was read shows whether it marks its text.
+    path = new_work_dir(df.sparkSession, "page-blocks")
+    source.mapInPandas(read, f"id {source.schema['id'].dataType.simpleString()}, url string, blocks array<string>, marked boolean").write.parquet(path)
+    found = df.sparkSession.read.parquet(path)
+    marked = found.where("marked").select("id", "url", F.array_join("blocks", " ").alias("text"))
+    pages = marked.unionByName(_without_repeats(found.where("not marked").drop("marked")))
     return pages.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.char_length("text").cast("long").alias("n_chars"))
 
 

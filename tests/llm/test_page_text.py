@@ -27,3 +27,11 @@ def test_pages(spark):
 
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string, text string")).count() == 0
+
+
+def test_main_elements_in_scripts_and_comments_mark_nothing(spark):
+    fakes = ['<script type="application/ld+json">{"articleBody": "no"}</script>', "<!-- <article> -->", "<script>var a = '<main>';</script>"]
+    stories = ["The blue boat came home.", "A red kite flew away.", "Nobody saw the green door."]
+    pages = [(i, "http://c.example/", f"<body>{fake}<p>{story}</p>{FOOT}") for i, (fake, story) in enumerate(zip(fakes, stories, strict=True))]
+    found = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert sorted((r.page_id, r.text) for r in found.collect()) == list(enumerate(stories))

@@ -31,6 +31,11 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 _CHROME = {"nav", "header", "footer", "aside", "form", "head", "button", "select", "dialog", "menu", "object", "canvas"}
 # Words in class, id or role that mark an element as no part of the text.
 _CHROME_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|widget|footer|masthead|comments?|replies|disqus|share|social|related|recommended|newsletter|subscribe|popup|modal|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+# Of these, what names an element as a whole or, as a part of a name, a list of
+# other texts: an article inside is hardly the page's own. Other names, such as
+# "has-sidebar", may only describe the layout around the main text.
+_OTHER_TEXTS = re.compile(r"(?:^|\s)(?:ads?|banner|nav|navigation|menu|side|sidebar|widget|footer|search)(?:$|\s)|(?:^|[\s_-])(?:adverts?|advertisement|sponsor(?:ed)?|promo|comments?|replies|disqus|related|recommended|popup|modal)(?:$|[\s_-])", re.I)
+_KEPT, _LAYOUT, _OTHER, _OUT = range(4)  # how surely an element is no part of the text
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true)", re.I)
 _SPACE = re.compile(r"\s+")
@@ -38,17 +43,22 @@ _SPACE = re.compile(r"\s+")
 
 def page_blocks(page: str) -> tuple[list[str], bool]:
     """The text blocks of a page in order, and whether it marks its main text;
-    if so, only the blocks in the elements that hold it."""
-    blocks: list[tuple[str, bool]] = []
+    if so, only the blocks in the elements that hold it.
+
+    A main element counts also in a form or in a wrapper left out for its name.
+    Articles among other texts, such as comments, count if there is no other.
+    """
+    blocks: list[tuple[str, int]] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, left out, main text
-    marked = False
+    # Name, how surely left out, and main text: 0 if none, 1, or 2 among other texts.
+    open_tags: list[tuple[str, int, int]] = []
+    mains: set[int] = set()
     at, end = 0, len(page)
 
     def close() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            blocks.append((text, bool(open_tags) and open_tags[-1][2]))
+            blocks.append((text, open_tags[-1][2] if open_tags else 0))
         parts.clear()
 
     while at < end:
@@ -75,15 +85,24 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             closing = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = closing.end() if closing else end
         elif name not in _VOID and not token[3].endswith("/"):
-            out, main = open_tags[-1][1:] if open_tags else (False, False)
+            out, main = open_tags[-1][1:] if open_tags else (_KEPT, 0)
             names = " ".join(filter(None, (x for m in _NAMES.findall(token[3]) for x in m)))
-            main = main or name in ("article", "main") or "articleBody" in token[3]
-            header = name == "header" and main  # the article's own header holds its title
-            out = out or (name in _CHROME and not header) or (name not in ("html", "body", "article", "main") and bool(_CHROME_NAMES.search(names))) or bool(_HIDDEN.search(token[3]))
-            marked = marked or (main and not out)
+            if name in ("article", "main") or "articleBody" in token[3]:
+                if out < _OUT:
+                    main = max(main, 2 if out == _OTHER and name != "main" else 1)
+                    out = _KEPT
+            elif name in _CHROME and not (name == "header" and main):  # the article's own header holds its title
+                out = max(out, _LAYOUT if name == "form" else _OUT)
+            if name not in ("html", "body", "article", "main") and _CHROME_NAMES.search(names):
+                out = max(out, _OTHER if _OTHER_TEXTS.search(names) else _LAYOUT)
+            if _HIDDEN.search(token[3]):
+                out = _OUT
+            if main and not out:
+                mains.add(main)
             open_tags.append((name, out, main))
     close()
-    return [text for text, main in blocks if main or not marked], marked
+    wanted = min(mains, default=0)
+    return [text for text, main in blocks if main == wanted or not wanted], bool(wanted)
 
 
 def _run_hashes(blocks: list[str], words: WordHashes) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from starloom.llm.page_text import extract_text
+import pytest
+
+from starloom.llm.page_text import extract_text, page_blocks
 
 FOOT = "<div>All rights reserved by the people who made this little site</div>"
 PAGES = [
@@ -35,3 +37,16 @@ def test_main_elements_in_scripts_and_comments_mark_nothing(spark):
     pages = [(i, "http://c.example/", f"<body>{fake}<p>{story}</p>{FOOT}") for i, (fake, story) in enumerate(zip(fakes, stories, strict=True))]
     found = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert sorted((r.page_id, r.text) for r in found.collect()) == list(enumerate(stories))
+
+
+@pytest.mark.parametrize("wrapper", ["<form action='x'>", '<div class="has-sidebar">', '<div class="content-sidebar-wrap">', '<form><div class="layout has-sidebar">', '<div class="menu">'])
+@pytest.mark.parametrize("main", ["article", "main"])
+def test_main_text_inside_a_form_or_a_wrapper_named_after_a_sidebar(wrapper, main):
+    page = f'<body>{wrapper}<nav>no</nav><{main}><h1>Head</h1><p>Text</p><div class="comments">no</div></{main}><div class="sidebar">no</div></div></form>'
+    assert page_blocks(page) == (["Head", "Text"], True)
+
+
+def test_articles_among_other_texts_are_left_out():
+    others = '<ol class="comment-list"><li><article>no</article></ol><div class="related-posts"><article>no</article></div><aside><article>no</article></aside>'
+    assert page_blocks(f"<form><article>Text</article>{others}</form>") == (["Text"], True)
+    assert page_blocks(f"<main><p>Text</p>{others}</main>") == (["Text"], True)

@@ -25,7 +25,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import smallest_reachable
@@ -150,6 +150,23 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def _block_pairs(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The unlinked documents of the groups stored at ``path``, and all members
+    of their groups, both cut into blocks and repeated for each block of the
+    other side. Pairs of blocks are dealt to buckets that a task can hold."""
+    left = spark.read.parquet(path).where("not linked").groupBy("group").agg(F.count("*").alias("open"), F.first("total").alias("members"))
+    row_blocks, column_blocks = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("open", "members"))
+    rows = left.agg(F.sum(F.col("open") * column_blocks + F.col("members") * row_blocks)).first()[0] or 0
+    bucket = F.pmod(F.xxhash64("group", "row_block", "column_block"), F.lit(1 + rows // BUCKET_ROWS)).alias("bucket")
+
+    def spread(condition: str, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
+        members = spark.read.parquet(path).where(condition).join(left, "group")
+        block = F.pmod(F.xxhash64("doc"), own_blocks).cast("int")
+        return members.select("group", "doc", "n", "off", block.alias(own), F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other)).select("*", bucket)
+
+    return spread("not linked", "row_block", row_blocks, "column_block", column_blocks), spread("true", "column_block", column_blocks, "row_block", row_blocks)
+
+
 def _links(documents: DataFrame, parts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents that are connected at all.
     documents: doc, text; parts: doc, part and cut (the text and level it
@@ -215,18 +232,7 @@ def _links(documents: DataFrame, parts: DataFrame, size: int, percent: int) -> D
     star = members.where("linked and doc <> near").select(F.col("near").alias("a"), F.col("doc").alias("b"))
 
     # Two documents of a group that both link to the nearest are connected.
-    rest = members.where("not linked")
-    open_groups = rest.select("group").distinct()
-    blocks = F.floor((F.col("total") - 1) / BLOCK).cast("int")  # of the group, less one
-    block = F.pmod(F.xxhash64("doc"), blocks + 1).cast("int")
-
-    def spread(df: DataFrame, own: str, other: str) -> DataFrame:
-        return df.select("group", "doc", "n", "off", block.alias(own), F.explode(F.sequence(F.lit(0), blocks)).alias(other))
-
-    buckets = 1 + members.count() // BUCKET_ROWS
-    bucket = F.pmod(F.xxhash64("group", "row_block", "column_block"), F.lit(buckets)).alias("bucket")
-    asking = spread(rest, "row_block", "column_block").select("*", bucket)
-    asked = spread(spark.read.parquet(centred_path).join(open_groups, "group"), "column_block", "row_block").select("*", bucket)
+    asking, asked = _block_pairs(spark, centred_path)
 
     def compare(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -10,6 +10,7 @@ import pytest
 
 from starloom.llm import near_copies as module
 from starloom.llm.near_copies import near_copies
+from starloom.session import new_work_dir
 
 
 def shingle_set(text, size):
@@ -50,3 +51,16 @@ def test_odd_rows_and_empty_table(odd, odd_rows, empty):
     component = {r.doc_id: r.component_id for r in found}
     assert component[5] == 4 and component[7] == 6 and component[0] == 0 and component[1] == 1 and component[None] is None
     assert near_copies(empty).count() == 0
+
+
+@pytest.mark.parametrize("unlinked", [3, 400])
+def test_buckets_stay_small_for_a_large_group(spark, monkeypatch, unlinked):
+    monkeypatch.setattr(module, "BLOCK", 20)
+    monkeypatch.setattr(module, "BUCKET_ROWS", 400)
+    path = new_work_dir(spark, "large-group")
+    spark.range(400).selectExpr("7L as `group`", "id as doc", "9 as n", "400L as total", "array(id) as off", f"id >= {unlinked} as linked").write.parquet(path)
+    asking, asked = (df.toPandas() for df in module._block_pairs(spark, path))
+    met = asking.merge(asked, on=["group", "row_block", "column_block", "bucket"])
+    assert len(met) == len(met[["doc_x", "doc_y"]].drop_duplicates()) == unlinked * 400
+    assert len(asked) == 400 * -(-unlinked // 20)
+    assert max(df.groupby("bucket").size().max() for df in (asking, asked)) <= 2 * 400

@@ -78,11 +78,12 @@ class Parts:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens))])
         if n < self.first:
             return [(0, mix(sums[-1:]).astype(np.int64))]
-        while self.bounds[-1] <= 2 * n:
+        largest = 100 * n // self.percent  # set that it can be linked to
+        while self.bounds[-1] <= largest:
             self.bounds.append(self.bounds[-1] * 3 // 2 + 1)
-        own = int(np.searchsorted(self.bounds, n, "right")) - 1
+        own, last = np.searchsorted(self.bounds, [n, largest], "right") - 1
         found = []
-        for level in [own, own + 1] if 100 * n >= self.percent * self.bounds[own + 1] else [own]:
+        for level in range(int(own), int(last) + 1):
             differ, begins = self._level(level)
             cuts = np.append(np.searchsorted(tokens, begins), n)
             hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + begins + np.uint64(level + 1))
@@ -267,7 +268,7 @@ def near_copies(df: DataFrame, size: int = 5, percent: int = 80, id_col: str = "
             for doc, same, text in zip(batch["doc"], batch["same"], batch["text"], strict=True):
                 tokens = shingles(text, size, words)
                 for level, (more, hashes) in enumerate(parts.of(tokens)):
-                    cut = (same >> 16 << 1 | level) << 15 | min(more, MOST_LEFT_OUT)
+                    cut = (same >> 19 << 4 | level) << 15 | min(more, MOST_LEFT_OUT)
                     rows.append((doc, same, len(tokens), level, cut, hashes))
             yield pd.DataFrame(rows, columns=["doc", "same", "n", "level", "cut", "parts"]).astype({"doc": "Int64"})
 

@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from starloom.llm import near_copies as module
@@ -64,3 +65,19 @@ def test_buckets_stay_small_for_a_large_group(spark, monkeypatch, unlinked):
     assert len(met) == len(met[["doc_x", "doc_y"]].drop_duplicates()) == unlinked * 400
     assert len(asked) == 400 * -(-unlinked // 20)
     assert max(df.groupby("bucket").size().max() for df in (asking, asked)) <= 2 * 400
+
+
+@pytest.mark.parametrize("percent", [10, 30, 50, 60, 66, 80])
+def test_a_set_meets_the_largest_it_can_be_linked_to(percent):
+    parts, rng = module.Parts(percent), np.random.default_rng(3)
+    for n in range(parts.first, 200):
+        large = rng.choice(2**63, 100 * n // percent).astype(np.uint64)
+        found = [{h for _, hashes in parts.of(np.sort(tokens)) for h in hashes.tolist()} for tokens in (large, large[:n])]
+        assert found[0] & found[1], n
+
+
+def test_a_text_inside_a_much_longer_one(spark):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:25])), (3, " ".join(words[:14]))]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 1, 60).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == expected(rows, 1, 60) == {1: (40, 1), 2: (25, 1), 3: (14, 3)}

@@ -4,7 +4,7 @@ An item may differ by up to one edit per ``CHARS_PER_EDIT`` characters. Cut
 into one piece more than it may have edits, it must keep at least one piece
 whole (the pigeonhole principle). An automaton finds all pieces in a text in
 one pass; around each hit, Myers' bit-parallel algorithm computes the smallest
-edit distance of the whole item.
+edit distance of the whole item. Short items count only word for word.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHARS_PER_EDIT = 20
-MIN_ITEM_CHARS = 25  # shorter items are everyday phrases that prove nothing
+MIN_ITEM_CHARS = 25  # shorter items can be everyday phrases: no edits, and marked
 BLOCK_CHARS = 20_000_000  # characters of benchmark text that one pass looks for
 
 _WORD = re.compile(r"[^\W_]+")
+# Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer,
+# Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalise(text: str | None) -> str:
@@ -28,6 +31,12 @@ def normalise(text: str | None) -> str:
     return " ".join(_WORD.findall((text or "").lower()))
 
 
+def _between_words(text: str, at: int) -> bool:
+    """Whether a word of a normalised text can begin or end at a place."""
+    around = text[max(0, at - 1) : at + 1]
+    return len(around) < 2 or " " in around or bool(_UNSPACED.search(around))
+
+
 def _best_end(pattern: str, text: str) -> tuple[int, int]:
     """Smallest edit distance of the pattern to any part of the text, and where
     the first such part ends (Myers 1999). One machine word per column there is
@@ -60,7 +69,7 @@ class ItemSearch:
         self.items = items
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, item) in enumerate(items):
-            pieces = len(item) // CHARS_PER_EDIT + 1
+            pieces = len(item) // CHARS_PER_EDIT + 1 if len(item) >= MIN_ITEM_CHARS else 1
             cuts = [len(item) * i // pieces for i in range(pieces + 1)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 places.setdefault(item[a:b], []).append((n, b))
@@ -84,6 +93,11 @@ class ItemSearch:
             for start in sorted(starts):
                 if start < taken:
                     continue  # within the match before
+                if len(item) < MIN_ITEM_CHARS:
+                    if _between_words(text, start) and _between_words(text, start + len(item)):
+                        taken = start + len(item)
+                        found.append((key, 0, start, taken))
+                    continue
                 left = max(0, start - budget, taken)
                 edits, end = _best_end(item, text[left : start + len(item) + budget])
                 if edits <= budget:
@@ -95,25 +109,26 @@ class ItemSearch:
 
 
 def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Return one row per leaked item in a text: id, item_id, edits, and the
-    range of words of the text it covers (first_word, end_word).
+    """Return one row per leaked item in a text: id, item_id, edits, the range
+    of words of the text it covers (first_word, end_word), and short.
 
     Case, punctuation and white space don't count. Rows with a null or empty
     text and rows without a leak yield nothing; repeated rows yield their
-    leaks again. Items that are null or have under ``MIN_ITEM_CHARS``
-    characters are not looked for. A large benchmark is searched for in blocks
+    leaks again. Items with under ``MIN_ITEM_CHARS`` characters are found only as
+    whole words without edits and marked as ``short``: they may be everyday
+    phrases. Items that are null or have no words are not looked for. A large benchmark is searched for in blocks
     of ``BLOCK_CHARS`` characters, one pass over the texts each, so what is
     sent to the executors stays bounded.
     """
     source = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where(F.length("text") >= MIN_ITEM_CHARS)
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where(F.length("text") > 0)
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
-    schema = f"id {source.schema['id'].dataType.simpleString()}, {item_col} {items.schema['item'].dataType.simpleString()}, edits int, first_word int, end_word int"
+    schema = f"id {source.schema['id'].dataType.simpleString()}, {item_col} {items.schema['item'].dataType.simpleString()}, edits int, first_word int, end_word int, short boolean"
     leaks = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        wanted = [(r["item"], n) for r in rows if len(n := normalise(r["text"])) >= MIN_ITEM_CHARS]
+        wanted = [(r["item"], n) for r in rows if (n := normalise(r["text"]))]
         shared = df.sparkSession.sparkContext.broadcast(wanted)
 
         def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
@@ -122,8 +137,8 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
                 found = []
                 for i, text in zip(batch["id"], batch["text"], strict=True):
                     words = normalise(text)
-                    found += [(i, key, edits, words.count(" ", 0, a + 1), words.count(" ", 0, b) + 1) for key, edits, a, b in items.search(words)]
-                yield pd.DataFrame(found, columns=["id", item_col, "edits", "first_word", "end_word"])
+                    found += [(i, key, edits, words.count(" ", 0, a + 1), words.count(" ", 0, b) + 1, not edits and b - a < MIN_ITEM_CHARS) for key, edits, a, b in items.search(words)]
+                yield pd.DataFrame(found, columns=["id", item_col, "edits", "first_word", "end_word", "short"])
 
         part = source.mapInPandas(scan, schema)
         leaks = part if leaks is None else leaks.unionByName(part)

@@ -46,3 +46,10 @@ def test_odd_rows_and_empty_tables(odd, odd_rows, empty):
     assert [r.doc_id for r in find_leaks(odd, items).collect()] == [8, 8]
     assert find_leaks(empty, items).count() == 0
     assert find_leaks(odd, items.limit(0)).count() == 0
+
+
+def test_short_items_are_found_word_for_word_and_marked(spark):
+    texts = {1: "Ask: what is 12 + 30? Now.", 2: "what is 12 + 301", 3: "somewhat is 12 + 30", 4: "问题：中国的首都是哪里？北京", 5: "他问中国的首都是哪里呢", 6: f"x {ITEM}"}
+    items = spark.createDataFrame([(1, "What is 12 + 30?"), (2, "中国的首都是哪里？"), (3, ITEM), (4, "?!")], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), items).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 0, 1, 5, True), (4, 2, 0, 1, 2, True), (5, 2, 0, 0, 1, True), (6, 3, 0, 1, 17, False)]

@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,7 @@ from starloom.session import new_work_dir
 
 BLOCK = 1_000  # members of a group that are compared with each other at once
 BUCKET_ROWS = 20_000  # rows that a task compares at once
+TEXTS_AT_ONCE = 500
 MOST_LEFT_OUT = 2**15 - 1  # frequent parts that a document leaves out
 
 # Few documents are in a group. A Bloom filter of their ids, whose size Spark
@@ -95,6 +97,11 @@ class Parts:
         return found
 
 
+def _slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Hashes take more memory than texts, so few texts are hashed at once."""
+    return (batch[i : i + TEXTS_AT_ONCE] for i in range(0, len(batch), TEXTS_AT_ONCE))
+
+
 def _forest(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple[int, int]]:
     """Links that keep the connections of a 0/1 matrix, one per node."""
     links, left = [], linked.any(axis=1)
@@ -193,8 +200,8 @@ def _links(documents: DataFrame, parts: DataFrame, size: int, percent: int) -> D
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
-        for batch in batches:
-            yield pd.DataFrame({"doc": batch["doc"], "tokens": [shingles(t, size, words).astype(np.int64) for t in batch["text"]]})
+        for rows in chain.from_iterable(map(_slices, batches)):
+            yield pd.DataFrame({"doc": rows["doc"], "tokens": [shingles(t, size, words).astype(np.int64) for t in rows["text"]]})
 
     wanted_path = new_work_dir(spark, "wanted")
     grouped.groupBy("doc").agg(F.min("group").alias("group"), F.max("group").alias("last")).write.parquet(wanted_path)
@@ -263,7 +270,7 @@ def near_copies(df: DataFrame, size: int = 5, percent: int = 80, id_col: str = "
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, parts = WordHashes(), Parts(percent)
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             rows = []
             for doc, same, text in zip(batch["doc"], batch["same"], batch["text"], strict=True):
                 tokens = shingles(text, size, words)

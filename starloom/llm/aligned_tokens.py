@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.known_words import KnownWords
+from starloom.llm.packing import byte_alphabet
 from starloom.llm.token_counts import pretokens
 from starloom.session import new_work_dir
 
@@ -38,14 +39,6 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 MEASURES = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
-def byte_alphabet() -> dict[str, int]:
-    """Character to byte, as byte-level vocabularies write bytes: printable
-    Latin-1 characters stand for themselves, the others follow from U+0100."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)).difference(plain))
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class Aligner:
     """Aligns the tokens of whole texts."""
 

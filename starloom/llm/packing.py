@@ -22,15 +22,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.known_words import KnownWords
 from starloom.session import new_work_dir
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-GROUPS = 256  # sizes that the large pieces are rounded to
+GROUPS = 1024  # sizes that the large pieces are rounded to
 SMALL_SHARE = 8  # pieces under 1/8 of a sequence count as small
 SLICES = 64  # parts in which the pieces of one length are ranked
-KNOWN_WORDS = 800_000  # kept by a worker
+KNOWN_WORDS = 100_000
 TEXTS_AT_ONCE = 500
+# Words that lower-casing and Unicode composition treat letter by letter, and
+# the parts that the tokenizer cuts them into.
+_PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile(r" |'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ a-zß-öø-ÿ0-9]+")
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WORD = re.compile(rf"(?:\S|[{_SEPARATORS}])+")
 
@@ -43,27 +48,57 @@ def words_of(text: str) -> list[str]:
     return text.split()
 
 
+def byte_alphabet() -> dict[str, int]:
+    """Character to byte, as byte-level vocabularies write bytes: printable
+    Latin-1 characters stand for themselves, the others follow from U+0100."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)).difference(plain))
+    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+
 class TokenBytes:
-    """Token ids of texts as little-endian 32-bit integers, for tokenizers that
-    drop white space: each distinct word is tokenised once."""
+    """Token ids of texts as little-endian 32-bit integers, for lower-casing
+    tokenizers that drop white space and end words with ``</w>``.
+
+    Words that keep coming up are remembered. New words of plain Latin letters
+    are joined to one text and tokenised at once, with a NUL for the end of each
+    part; the tokenizers library takes the others.
+    """
 
     def __init__(self, tokenizer_path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         if len(self.tokenizer.encode("a b", add_special_tokens=False)) != 2:
             raise ValueError(f"{tokenizer_path} keeps white space; words can't be tokenised one by one")
-        self.known: dict[str, bytes] = {}
+        alphabet = byte_alphabet() | {"\0": 0}
+        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        spelled = {token.removesuffix("</w>") + "\0" * token.endswith("</w>"): i for token, i in self.tokenizer.get_vocab().items() if token not in special}
+        # Ids follow the order in which bytes were joined, so they serve as ranks.
+        ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in spelled.items()}
+        self.plain = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.space = ranks[b" \0"]
+        self.words = KnownWords(KNOWN_WORDS, self._encode)
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        plain = [word for word in words if _PLAIN_WORD.fullmatch(word) and "<|" not in word]
+        # A space is a part of its own here, and no other part has its token.
+        parts = _PARTS.findall(" ".join(plain).lower())
+        ids = self.plain.encode_to_numpy("\0".join([*parts, ""]), disallowed_special=())
+        data, cuts = ids.astype("<u4").tobytes(), np.flatnonzero(ids == self.space)
+        bounds = zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True)
+        found = dict(zip(plain, (data[4 * start : 4 * end] for start, end in bounds), strict=False))
+        others = [word for word in words if word not in found]
+        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            found[word] = np.array(encoded.ids, "<u4").tobytes()
+        return [found[word] for word in words]
 
     def of(self, texts: list[str]) -> list[bytes]:
         split = [words_of(text) for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = list(set().union(*split).difference(self.known))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        known = self.words.of(split)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 @cache
@@ -156,6 +191,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
     first sequence, offset). Piece ``first rank + i`` goes to sequence
     ``first sequence + i``."""
     groups = _groups({n: c for n, c in histogram.items() if n * SMALL_SHARE >= capacity})
+    small = {n: [(0, c)] for n, c in histogram.items() if n * SMALL_SHARE < capacity}  # first ranks and counts
     open_runs: dict[int, list[_Run]] = {}  # by room left
     while groups:
         sizes, counts = [g[0][0] for g in groups], [sum(s[2] for s in g) for g in groups]
@@ -179,6 +215,10 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
                 else:
                     group[0] = [length, rank + take, count - take]
             taken.append(parts)
+        # Rounding leaves some room, so the smallest place stays open for
+        # whatever real piece fits best there.
+        for length, rank, count in taken.pop() if len(taken) > 1 else []:
+            small.setdefault(length, []).append((rank, count))
         while repeat:
             count = min(parts[0][2] for parts in taken)
             places = [(parts[0][0], parts[0][1]) for parts in taken]
@@ -188,8 +228,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
                 length, rank, have = parts[0]
                 parts[:1] = [(length, rank + count, have - count)] if have > count else []
         groups = [g for g in groups if g]
-    for length in sorted((n for n in histogram if n * SMALL_SHARE < capacity), reverse=True):
-        rank, left = 0, histogram[length]
+    for length, rank, left in ((n, *part) for n in sorted(small, reverse=True) for part in small[n]):
         while left:
             room = min((r for r in open_runs if r >= length), default=None)
             if room is None:

@@ -11,7 +11,8 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from starloom.llm.aligned_tokens import Aligner, align_corpus, align_texts, byte_alphabet
+from starloom.llm.aligned_tokens import Aligner, align_corpus, align_texts
+from starloom.llm.packing import byte_alphabet
 
 
 @pytest.fixture(scope="module")

@@ -38,3 +38,13 @@ def test_a_repeated_row_comes_out_once_with_its_whole_text(spark, odd_rows):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(8, text), (8, other), (None, other[:1000]), (None, "no id"), (3, "")], key=str)
     whole = corpus_pipeline.cut_repeated_passages(spark, kept.where("text <> ''").where("length(text) <> 1000"), "")
     assert sorted((r.text for r in whole.collect())) == sorted([text, other, "no id"])
+
+
+def test_leaks_are_dropped_by_text_not_by_id(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").where("length(text) > 60").first().text
+    rows = [(1, f"Before. {item} After."), (1, "A clean text with the same id."), (None, item), (None, "A clean text without one."), (2, None), (3, ""), (3, "")]
+    docs = spark.createDataFrame([(*r, None, None, None, "x") for r in rows], f"{SCHEMA}, `row key` string")
+    kept = corpus_pipeline.drop_leaks(spark, docs, tables)
+    assert kept.columns == docs.columns
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted([rows[1], *rows[3:]], key=str)

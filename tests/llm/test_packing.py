@@ -28,7 +28,7 @@ def test_plan_places_every_piece_once_and_fills_sequences():
             assert offset == end
             end += length
         assert end <= 2048
-    assert len(places) <= 1.01 * lengths.sum() / 2048 + 1
+    assert len(places) <= 1.001 * lengths.sum() / 2048 + 1
 
 
 def test_words_give_the_tokens_of_the_text(tokenizer_dir):

@@ -54,9 +54,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, edited or not. Short items
-    alone are no reason: they also occur in texts that never saw the benchmark."""
-    leaks = benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.where("not short").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    alone are no reason: they also occur in texts that never saw the benchmark.
+    Each text is judged for itself, so one that shares its id with a leaking
+    text stays, and a leaking text without an id goes."""
+    key = F.xxhash64("doc_id", "text")
+    leaks = benchmark_leaks.find_leaks(docs.select(key.alias("row key"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row key")
+    found = leaks.where("not short").select("row key").distinct()
+    return docs.join(found, key == found["row key"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,10 +36,7 @@ def resolve_keys(silver: DataFrame, dims: dict[str, DataFrame], spec: FactSpec)
 
 def date_bucket(spec: FactSpec) -> Column:
     """The storage partition of a fact row: a range of consecutive date keys."""
-    key = F.col(spec.date_dimension.surrogate_key)
-    if spec.date_bucket_width == 1:
-        return key
-    return F.floor(key / F.lit(spec.date_bucket_width)).cast("long")
+    return F.expr(spec.bucket_sql).cast("long")
 
 
 def grain_condition(left: str, right: str, keys: tuple[str, ...]) -> Column:

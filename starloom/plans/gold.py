@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import batch_members, upsert_dimension
-from starloom.operators.facts import BUCKET_COLUMN, replace_grain, resolve_keys, touched_buckets, with_bucket
+from starloom.operators.facts import BUCKET_COLUMN, date_bucket, replace_grain, resolve_keys, touched_buckets, with_bucket
 from starloom.operators.joins import attribute_lookup, bounded_broadcast
 from starloom.operators.silver import build_silver
 from starloom.operators.watermark import (
@@ -127,9 +127,8 @@ def load_fact(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALES) ->
     """Upsert the batch into the fact by its key grain, rewriting only the
     date buckets the batch touches.
 
-    Stored fact data adopted whole (not yet split into buckets) is left alone
-    when the batch's dates are all new to it, which is the normal case of an
-    increment; otherwise it is split into buckets once, in the same commit.
+    Fact data that was adopted whole stays as it is: the rewritten buckets hide
+    their rows in it.
     """
     dims = {d.table: wh.read(d.table, d.schema) for d in spec.dimensions}
     batch = resolve_keys(silver, dims, spec).checkpoint(eager=True)
@@ -137,21 +136,15 @@ def load_fact(wh: Warehouse, silver: DataFrame, spec: FactSpec = FACT_SALES) ->
     # One row per sale day of the batch: bounded by its calendar span.
     batch_keys = sorted(r[0] for r in batch.select(date_key).distinct().collect() if r[0] is not None)
     buckets = touched_buckets(batch_keys, spec)
-    live = wh.parts(spec.table)
-    retire: list[str] = []
-    stored_parts = [b for b in buckets if b in live]
-    stored = wh.read(spec.table, spec.schema, parts=stored_parts)
-    if WHOLE in live and batch_keys:
+    stored = wh.read(spec.table, spec.schema, parts=buckets)
+    if WHOLE in wh.parts(spec.table):
+        # A literal list reaches the Parquet scan as a pushed filter, so row
+        # groups outside the batch's days are skipped; new days get keys above
+        # every stored one, so an ordinary increment reads almost none.
         whole = wh.read(spec.table, spec.schema, parts=[WHOLE])
-        # A literal key list reaches the Parquet scan as a pushed filter, so
-        # row groups outside the batch's keys are skipped; new days get keys
-        # above every stored one, so an ordinary increment reads almost none.
-        overlaps = not whole.where(F.col(date_key).isin(batch_keys)).isEmpty()
-        if overlaps:
-            stored = stored.unionByName(whole)
-            retire = [WHOLE]
+        stored = stored.unionByName(whole.where(date_bucket(spec).isin([int(b) for b in buckets])))
     merged = replace_grain(stored, batch, spec)
-    wh.replace_parts(spec.table, with_bucket(merged, spec), BUCKET_COLUMN, retire=retire)
+    wh.replace_parts(spec.table, with_bucket(merged, spec), BUCKET_COLUMN)
     return wh.read(spec.table, spec.schema)
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from starloom.functions import date_from_id
 from starloom.operators.joins import bounded_broadcast
-from starloom.plans.common import open_warehouse
-from starloom.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
+from starloom.plans.common import STORED_TABLES, open_warehouse
+from starloom.plans.gold import LoadReport, run_increment
+from starloom.schema import FACT_SALES, SOURCE_COLUMNS, SOURCE_SCHEMA
 from starloom.sources.landing import (
     ACCEPTED,
     BLANK,
@@ -77,8 +78,9 @@ def accepted_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     return parse_lines(latest_deliveries(matched), dataset_delimiters(datasets))
 
 
-def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame, continued: bool = False) -> list[str]:
-    """Load every delivery of ``lines`` newer than what the warehouse holds.
+def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame, continued: bool = False, table: str = INGESTED_TABLE) -> list[str]:
+    """Load every delivery of ``lines`` newer than what the warehouse holds
+    into ``table``, beside whatever else that table holds.
 
     Only the latest delivery of each path counts, and one already loaded (or
     older than one loaded) is skipped. With ``continued``, a delivery may come
@@ -121,7 +123,7 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame,
     by_dataset = F.col("dataset_id")
     # A touched part left with no rows is retired in the same commit.
     records = wh.stage_parts(
-        INGESTED_TABLE, merged(INGESTED_TABLE, INGESTED_SCHEMA, accepted, FOLDER, folders, by_folder), FOLDER, folders
+        table, merged(table, INGESTED_SCHEMA, accepted, FOLDER, folders, by_folder), FOLDER, folders
     )
     records += wh.stage_parts(
         QUARANTINE_TABLE,
@@ -155,6 +157,29 @@ def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingested_rows(wh)
 
 
+SOURCE_TABLE = "cars_data"
+
+
+def load_landed(wh: Warehouse, lines: DataFrame, datasets: DataFrame) -> LoadReport:
+    """Append new deliveries to the warehouse's source table, then load the
+    star from it.
+
+    The rows and the list of deliveries are published in one commit, so rows
+    are appended once however often a load is stopped and rerun. Rows at or
+    below the watermark, or without a ``date_id``, stay in the source table.
+    """
+    ingest_new_deliveries(wh, lines, datasets, table=SOURCE_TABLE)
+    return run_increment(wh, wh.read(SOURCE_TABLE, SOURCE_SCHEMA))
+
+
+def load_landed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry landed extract files into the source table and on into the star;
+    returns the fact afterwards."""
+    wh = open_warehouse(spark, "load_landed_sales", tables_dir, adopt=(*STORED_TABLES, SOURCE_TABLE))
+    load_landed(wh, read_table(spark, tables_dir, "landed_lines"), read_table(spark, tables_dir, "source_datasets"))
+    return wh.read(FACT_SALES.table, FACT_SALES.schema)
+
+
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: its dataset, line counts by kind, and whether a later
     delivery of the same path supersedes it.

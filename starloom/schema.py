@@ -111,6 +111,12 @@ class FactSpec:
     date_dimension: DimensionSpec
     date_bucket_width: int = 1
 
+    @property
+    def bucket_sql(self) -> str:
+        """The storage partition of a row: a range of consecutive date keys."""
+        key = self.date_dimension.surrogate_key
+        return key if self.date_bucket_width == 1 else f"floor({key} / {self.date_bucket_width})"
+
     @property
     def keys(self) -> tuple[str, ...]:
         return tuple(d.surrogate_key for d in self.dimensions)
@@ -135,3 +141,7 @@ FACT_SALES = FactSpec(
 )
 
 DIM_BY_NAME = {d.name: d for d in DIMENSIONS}
+
+# Tables that may be stored whole at first and rewritten part by part later,
+# with the expression that names the part a row belongs to.
+PART_EXPRESSIONS = {FACT_SALES.table: FACT_SALES.bucket_sql}

@@ -13,7 +13,9 @@ several parts of several tables at once, which is how an upsert of the fact
 replaces exactly the partitions it touched in one step.
 
 Existing Parquet data can be adopted as a table's first version without
-copying it; the warehouse never writes into or removes an adopted path.
+copying it; the warehouse never writes into or removes an adopted path. Where
+``PART_EXPRESSIONS`` says which part a row belongs to, parts may be rewritten
+one by one later: a newer version of a part hides its rows in the older whole.
 Superseded versions are left in place (they allow time travel and a retry
 never has to delete anything).
 """
@@ -24,6 +26,7 @@ import threading
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
@@ -31,6 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.schema import PART_EXPRESSIONS
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -112,10 +117,30 @@ class Warehouse:
     def read(self, table: str, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
         """The table's current rows, or an empty table of that schema."""
         live = self.parts(table)
-        paths = sorted(live[p] for p in (live if parts is None else parts) if p in live)
-        if not paths:
+        wanted = [p for p in (live if parts is None else parts) if p in live]
+        frames = []
+        if WHOLE in wanted and (hidden := self._parts_replaced_in_whole(table)):
+            wanted.remove(WHOLE)
+            whole = self.spark.read.schema(schema).parquet(live[WHOLE])
+            part = F.expr(PART_EXPRESSIONS[table]).cast("string")
+            frames.append(whole.where(part.isNull() | ~part.isin(hidden)))
+        if wanted:
+            frames.append(self.spark.read.schema(schema).parquet(*sorted(live[p] for p in wanted)))
+        if not frames:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return reduce(DataFrame.unionByName, frames)
+
+    def _parts_replaced_in_whole(self, table: str) -> list[str]:
+        """Parts written or retired since the table was last stored whole."""
+        return self.changed_since(table, self._load_state()[table][WHOLE].version) if table in PART_EXPRESSIONS else []
+
+    def version(self, table: str) -> int:
+        """The version of the table's latest change; -1 if it has none."""
+        return max((v.version for v in self._load_state().get(table, {}).values()), default=-1)
+
+    def changed_since(self, table: str, version: int) -> list[str]:
+        """Parts written or retired after a version of the table."""
+        return sorted(p for p, v in self._load_state().get(table, {}).items() if v.version > version)
 
     def register(self, table: str, schema: T.StructType) -> DataFrame:
         """Make the table's current rows queryable by name in Spark SQL (a

@@ -21,9 +21,10 @@ from starloom.schema import CURSOR_COLUMN, SOURCE_COLUMNS, SOURCE_SCHEMA
 from starloom.sources.tables import read_source, table_path
 from starloom.sources.warehouse import WHOLE
 
-# Characters of the cursor that name its month ('DTyyyymm').
-MONTH_PREFIX = 8
-DEFAULT_RANGES = 8
+# Characters of the cursor that name its day ('DTyyyymmdd').
+DAY_PREFIX = 10
+LEAST_RANGES = 8
+RANGE_ROWS = 2_000_000  # read by one task, a few hundred megabytes
 
 
 def _quote(value: str) -> str:
@@ -46,29 +47,36 @@ def range_predicates(cuts: list[str], column: str = CURSOR_COLUMN) -> list[str]:
     return preds
 
 
-def balanced_cuts(month_counts: list[tuple[str, int]], ranges: int) -> list[str]:
-    """Cut points between months so that each range holds about the same rows.
+def range_count(rows: int) -> int:
+    """The number of ranges to read a table in: it grows with the table."""
+    return max(LEAST_RANGES, -(-rows // RANGE_ROWS))
 
-    ``month_counts`` has one (month prefix, rows) pair per month: a list sized
-    by the calendar, not by the table.
+
+def balanced_cuts(day_counts: list[tuple[str | None, int]], ranges: int | None = None) -> list[str]:
+    """Cut points between days so that each range holds about the same rows.
+
+    ``day_counts`` has one (day prefix, rows) pair per day: a list sized by the
+    calendar, not by the table.
     """
-    months = sorted((m, n) for m, n in month_counts if m is not None)
-    total = sum(n for _, n in months)
+    days = sorted((day, n) for day, n in day_counts if day is not None)
+    total = sum(n for _, n in days)
+    ranges = range_count(total) if ranges is None else ranges
     if ranges <= 1 or total == 0:
         return []
-    cuts, running, target = [], 0, total / ranges
-    for i, (month, n) in enumerate(months):
-        if i > 0 and running >= target * (len(cuts) + 1):
-            cuts.append(month)
+    cuts, running, filled = [], 0, 0
+    for day, n in days:
+        if running * ranges // total > filled:
+            filled = running * ranges // total
+            cuts.append(day)
         running += n
     return cuts
 
 
-def month_counts(df: DataFrame, column: str = CURSOR_COLUMN) -> list[tuple[str, int]]:
-    """Rows per month prefix of the cursor (one row per month to the driver).
+def day_counts(df: DataFrame, column: str = CURSOR_COLUMN) -> list[tuple[str | None, int]]:
+    """Rows per day prefix of the cursor (one row per day to the driver).
     Against a database, this is the one aggregate query run before the read."""
-    rows = df.groupBy(F.substring(column, 1, MONTH_PREFIX).alias("m")).count().collect()
-    return [(r["m"], r["count"]) for r in rows]
+    rows = df.groupBy(F.substring(column, 1, DAY_PREFIX).alias("day")).count().collect()
+    return [(r["day"], r["count"]) for r in rows]
 
 
 def read_source_ranges(load: Callable[[str], DataFrame], predicates: list[str]) -> DataFrame:
@@ -83,28 +91,28 @@ def read_source_ranges(load: Callable[[str], DataFrame], predicates: list[str])
 
 
 def read_jdbc_source(
-    spark: SparkSession, url: str, table: str, properties: dict[str, str], ranges: int = DEFAULT_RANGES
+    spark: SparkSession, url: str, table: str, properties: dict[str, str], ranges: int | None = None
 ) -> DataFrame:
     """The source table of a database, read in parallel ranges of the cursor
     with its declared column types; one task per range."""
     counts_query = (
-        f"(SELECT SUBSTR({CURSOR_COLUMN}, 1, {MONTH_PREFIX}) AS m, COUNT(*) AS n "
-        f"FROM {table} GROUP BY SUBSTR({CURSOR_COLUMN}, 1, {MONTH_PREFIX})) month_counts"
+        f"(SELECT SUBSTRING({CURSOR_COLUMN}, 1, {DAY_PREFIX}) AS day_prefix, COUNT(*) AS n "
+        f"FROM {table} GROUP BY SUBSTRING({CURSOR_COLUMN}, 1, {DAY_PREFIX})) day_counts"
     )
-    counts = [(r["m"] if r["m"] is None else str(r["m"]), int(r["n"])) for r in spark.read.jdbc(url, counts_query, properties=properties).collect()]
+    counts = [(r["day_prefix"] if r["day_prefix"] is None else str(r["day_prefix"]), int(r["n"])) for r in spark.read.jdbc(url, counts_query, properties=properties).collect()]
     predicates = range_predicates(balanced_cuts(counts, ranges))
     df = spark.read.jdbc(url, table, predicates=predicates, properties=properties)
     return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMA.fields))
 
 
-def read_source_partitioned(spark: SparkSession, tables_dir: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
+def read_source_partitioned(spark: SparkSession, tables_dir: str, ranges: int | None = None) -> DataFrame:
     """The whole source table read in ranges of its cursor.
 
     The source's Parquet copy stands in for the database here; the ranges and
     types are the ones ``read_jdbc_source`` uses against a database.
     """
     path = table_path(tables_dir, "cars_data")
-    predicates = range_predicates(balanced_cuts(month_counts(read_source(spark, tables_dir)), ranges))
+    predicates = range_predicates(balanced_cuts(day_counts(read_source(spark, tables_dir)), ranges))
     return read_source_ranges(lambda p: spark.read.schema(SOURCE_SCHEMA).parquet(path).where(p), predicates)
 
 

@@ -2,13 +2,13 @@
 
 Both reduce the source to small per-branch tables with partial aggregates
 first; the clustering then runs on one feature vector per branch with
-Spark ML, and the forecast is a few joins of per-branch monthly figures.
+Spark ML, and the forecast shares the company's recent level out to branches.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,12 @@ PRICE_LEVELS = (0.25, 0.5, 0.75)
 def branch_profiles(source: DataFrame) -> DataFrame:
     """One row per branch: its units, revenue and the shares of its units by
     car brand, calendar month and price level (quartile band of revenue per
-    unit over all sales)."""
+    unit over all sales).
+
+    The shares of a branch with few sales are mostly chance, so every branch's
+    are drawn towards those of all branches, as if it had sold as many units
+    more as the mean branch did, spread like everyone's.
+    """
     rows = source.where(F.col("branch_id").isNotNull() & (F.col("units_sold") > 0)).select(
         "branch_id",
         "units_sold",
@@ -57,21 +62,24 @@ def branch_profiles(source: DataFrame) -> DataFrame:
         wide = wide.select("branch_id", *(F.coalesce(F.col(f"`{v}`"), F.lit(0)).alias(f"{prefix}_{v}") for v in values))
         profile = profile.join(wide, "branch_id")
     share_cols = [c for c in profile.columns if c.split("_", 1)[0] in shares]
-    return profile.select(
-        "branch_id", "units", "revenue", *((F.col(c) / F.col("units")).alias(c) for c in share_cols)
-    )
+    overall = profile.agg(F.avg("units").alias("units"), *(F.avg(c).alias(c) for c in share_cols)).first()
+    drawn = [((F.col(c) + F.lit(overall[c])) / (F.col("units") + F.lit(overall["units"]))).alias(c) for c in share_cols]
+    return profile.select("branch_id", "units", "revenue", *drawn)
 
 
 def branch_sales_segments(spark: SparkSession, tables_dir: str, segments: int = SEGMENTS) -> DataFrame:
-    """Branches grouped by k-means over their standardised sales profiles.
+    """Branches grouped by k-means over their sales profiles.
 
-    Output: branch_id, segment, units, revenue, and each branch's distance to
-    its segment centre in standardised units.
+    Brands, months and price levels count alike: each kind of share is scaled
+    to the same total spread. Output: branch_id, segment, units, revenue, and
+    each branch's distance to its segment centre in these units.
     """
-    profiles = branch_profiles(read_source(spark, tables_dir))
+    profiles = branch_profiles(read_source(spark, tables_dir)).checkpoint(eager=True)
     features = [c for c in profiles.columns if c not in ("branch_id", "units", "revenue")]
-    assembled = VectorAssembler(inputCols=features, outputCol="_raw").transform(profiles)
-    scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled).transform(assembled)
+    variance = profiles.agg(*(F.var_pop(c).alias(c) for c in features)).first()
+    spread = {kind: sum(variance[c] or 0 for c in features if c.startswith(kind)) ** 0.5 for kind in ("brand", "month", "level")}
+    scaled = profiles.select("branch_id", "units", "revenue", *((F.col(c) / F.lit(spread[c.split("_", 1)[0]] or 1.0)).alias(c) for c in features))
+    scaled = VectorAssembler(inputCols=features, outputCol="_features").transform(scaled)
     model = KMeans(k=segments, seed=SEED, featuresCol="_features", predictionCol="segment").fit(scaled)
     centres = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "segment int, _centre array<double>"
@@ -89,7 +97,9 @@ def branch_sales_segments(spark: SparkSession, tables_dir: str, segments: int =
 
 # -- monthly_units_forecast ----------------------------------------------------
 HORIZON_MONTHS = 3
-GROWTH_LIMITS = (0.5, 2.0)
+LEVEL_MONTHS = 3  # whose mean is the level that sales go on at
+SHARE_MONTHS = 24  # in which a branch's share of all units is taken
+LEAST_SHARE_MONTHS = 12  # the same for a new branch
 
 
 def monthly_units(source: DataFrame) -> DataFrame:
@@ -102,33 +112,38 @@ def monthly_units(source: DataFrame) -> DataFrame:
     )
 
 
-def monthly_units_forecast(spark: SparkSession, tables_dir: str, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """Units per branch for each of the ``horizon`` months after the last
-    month with sales: the branch's mean for that calendar month in earlier
-    years, scaled by its growth over the last twelve months (bounded to
-    0.5-2x); a branch with no history for that month uses its mean of the
-    last three months.
+def forecast_units(monthly: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Units per branch for each of the ``horizon`` months after the last one.
+
+    All branches together go on at the mean of the last three months, and a
+    branch gets its share of that. Its share is taken over the last two years,
+    or since its first sale if that is later, but over a year at least: a few
+    months of one branch are mostly chance, while a change in the whole
+    company's sales shows at once.
+    A branch without sales in that time gets 0.
 
-    Output: branch_id, forecast_month (first day), units_forecast, basis.
+    ``monthly`` has branch_id, month_start and units. Output: branch_id,
+    forecast_month (first day), units_forecast, share.
     """
-    monthly = monthly_units(read_source(spark, tables_dir)).checkpoint(eager=True)
-    last = monthly.agg(F.max("month_start")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], "branch_id string, forecast_month date, units_forecast double, basis string")
-    last_lit = F.lit(last)
-    months_back = F.months_between(last_lit, F.col("month_start")).cast("int")
-    recent = monthly.groupBy("branch_id").agg(
-        (F.sum(F.when(months_back < 12, F.col("units"))) / 12.0).alias("_last12"),
-        (F.sum(F.when((months_back >= 12) & (months_back < 24), F.col("units"))) / 12.0).alias("_prev12"),
-        (F.sum(F.when(months_back < 3, F.col("units"))) / 3.0).alias("_last3"),
+    spark = monthly.sparkSession
+    # One row per calendar month.
+    totals = {r.month_start: float(r.units or 0) for r in monthly.groupBy("month_start").agg(F.sum("units").alias("units")).collect()}
+    if not totals:
+        return spark.createDataFrame([], "branch_id string, forecast_month date, units_forecast double, share double")
+    last = max(totals)
+    age = {month: (last.year - month.year) * 12 + last.month - month.month for month in totals}
+    level = sum(n for month, n in totals.items() if age[month] < LEVEL_MONTHS) / LEVEL_MONTHS
+    since = [sum(n for month, n in totals.items() if age[month] <= first) for first in range(SHARE_MONTHS)]
+    recent = F.months_between(F.lit(last), F.col("month_start")).cast("int")
+    branches = monthly.groupBy("branch_id").agg(
+        F.coalesce(F.sum(F.when(recent < SHARE_MONTHS, F.col("units"))), F.lit(0)).alias("units"), F.greatest(F.least(F.max(recent), F.lit(SHARE_MONTHS - 1)), F.lit(LEAST_SHARE_MONTHS - 1)).alias("first")
     )
-    growth = F.when(F.col("_prev12") > 0, F.least(F.greatest(F.col("_last12") / F.col("_prev12"), F.lit(GROWTH_LIMITS[0])), F.lit(GROWTH_LIMITS[1]))).otherwise(F.lit(1.0))
-    seasonal = monthly.groupBy("branch_id", F.month("month_start").alias("_cal")).agg(F.avg("units").alias("_same_month"))
-    targets = spark.createDataFrame([(h,) for h in range(1, horizon + 1)], "h int").select(
-        F.add_months(last_lit, F.col("h")).alias("forecast_month")
-    )
-    grid = recent.crossJoin(F.broadcast(targets)).withColumn("_cal", F.month("forecast_month"))
-    joined = grid.join(seasonal, ["branch_id", "_cal"], "left")
-    units = F.when(F.col("_same_month").isNotNull(), F.col("_same_month") * growth).otherwise(F.coalesce(F.col("_last3"), F.lit(0.0)))
-    basis = F.when(F.col("_same_month").isNotNull(), F.lit("same month of earlier years x growth")).otherwise(F.lit("mean of last three months"))
-    return joined.select("branch_id", "forecast_month", units.cast("double").alias("units_forecast"), basis.alias("basis"))
+    share = F.coalesce(F.try_divide(F.col("units").cast("double"), F.get(F.array(*map(F.lit, since)), F.col("first"))), F.lit(0.0))
+    months = F.explode(F.array(*(F.add_months(F.lit(last), h) for h in range(1, horizon + 1))))
+    rows = branches.select("branch_id", months.alias("forecast_month"), F.greatest(share, F.lit(0.0)).alias("share"))
+    return rows.select("branch_id", "forecast_month", (F.col("share") * F.lit(level)).alias("units_forecast"), "share")
+
+
+def monthly_units_forecast(spark: SparkSession, tables_dir: str, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Next quarter's monthly units per branch; see forecast_units()."""
+    return forecast_units(monthly_units(read_source(spark, tables_dir)).checkpoint(eager=True), horizon)

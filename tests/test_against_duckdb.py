@@ -8,6 +8,7 @@ from starloom.plans import gold, intake, quality, repair, sales_reports, silver,
 from tests.compare import assert_same_rows
 
 CASES = [
+    (silver.build_silver, silver.SILVER_SQL),
     (silver.branch_units_per_year, silver.BRANCH_UNITS_PER_YEAR_SQL),
     (silver.preview_silver_rows, silver.PREVIEW_SILVER_ROWS_SQL),
     (sales_reports.revenue_by_brand_month, sales_reports.REVENUE_BY_BRAND_MONTH_SQL),
@@ -54,6 +55,7 @@ CASES = [
     (gold.load_fact_sales, gold.LOAD_FACT_SALES_SQL),
     (gold.incremental_load, gold.INCREMENTAL_LOAD_SQL),
     (gold.initial_full_load, gold.INITIAL_FULL_LOAD_SQL),
+    (gold.catch_up_increments, gold.CATCH_UP_INCREMENTS_SQL),
     (gold.reload_late_rows, gold.RELOAD_LATE_ROWS_SQL),
     (repair.clean_source_sales, repair.CLEAN_SOURCE_SALES_SQL),
     (repair.merge_duplicate_members, repair.MERGE_DUPLICATE_MEMBERS_SQL),

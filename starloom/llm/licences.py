@@ -6,6 +6,10 @@ end with sentences of the text, however the lines are wrapped. The resulting
 sequence of sentence numbers is matched against rules: a licence is found where
 its sentences follow one another in order, with at most ``MAX_GAP`` other
 sentences between two of them.
+
+Short statements, such as "licensed under the MIT License" or an SPDX
+identifier, are known by the licence's name and may stand anywhere in a
+sentence. They count where no longer notice holds them.
 """
 
 from __future__ import annotations
@@ -19,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GAP = 2
-OPEN_CHARS = 100  # that "..." in a rule's sentence can stand for
 
 
 def _notice(licence: str, *sentences: str, least: int = 1) -> list[tuple[str, list[str]]]:
@@ -66,13 +69,8 @@ _ISC = [
 # Licence and the sentences that state it, in order, in plain words; "..."
 # stands for names and other words that differ from notice to notice.
 LICENCE_RULES = [
-    ("MIT", ["released under the MIT License"]),
-    ("MIT", ["licensed under the MIT License"]),
-    ("MIT", ["this project is licensed under the terms of the MIT license"]),
     *_notice("MIT", *_MIT, least=2),
     *_notice("MIT", _MIT_GRANT, *_MIT, least=3),
-    ("Apache-2.0", ["Licensed under the Apache License, Version 2.0"]),
-    ("Apache-2.0", ['Licensed under the Apache License, Version 2.0 (the "License")']),
     *_notice(
         "Apache-2.0",
         '... under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
@@ -80,7 +78,6 @@ LICENCE_RULES = [
         'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied',
         "See the License for the specific language governing permissions and limitations under the License",
     ),
-    *((f"GPL-{v}.0", [f"{start} under the GNU General Public License, version {v}"]) for v in (2, 3) for start in ("this work is licensed", "licensed")),
     *_gnu("GPL-2.0", "General Public License", "2"),
     *_gnu("GPL-3.0", "General Public License", "3"),
     *_gnu("LGPL-2.0", "Library General Public License", "2"),
@@ -91,12 +88,50 @@ LICENCE_RULES = [
     *(("BSD-3-Clause", [*_BSD, names]) for names in _BSD_NAMES),
     ("BSD-2-Clause", _BSD),
     *_notice("ISC", *_ISC),
-    ("CC-BY-NC-4.0", ["licensed under CC BY-NC 4.0"]),
-    ("CC-BY-4.0", ["licensed under CC BY 4.0"]),
-    ("CC-BY-SA-4.0", ["licensed under CC BY-SA 4.0"]),
     *_notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "If a copy of the MPL was not distributed with this file, You can obtain one at ... mozilla.org/MPL/2.0/"),
 ]
 
+_LICENCE = "licen[sc]e"
+_V = "(?:version |v ?)?"
+
+
+def _gnu_names(name: str, short: str, kind: str, version: str) -> list[tuple[str, str]]:
+    title = rf"(?:gnu )?(?:{kind}general public {_LICENCE}(?: {short})?|{short})(?: {_LICENCE})? ?{_V}{version.replace('.', ' ').removesuffix(' 0')}(?: 0)?(?! [0-9])"
+    return [(f"{name}-{version}-or-later", rf"{title}(?: or (?:at your option )?(?:any )?(?:later|newer))"), (f"{name}-{version}-only", f"{title} only"), (f"{name}-{version}", title)]
+
+
+def _creative_commons_names() -> list[tuple[str, str]]:
+    words = {"BY": "attribution", "NC": "non ?commercial", "SA": "share ?alike", "ND": "no ?deriv(?:ative)?s?(?: works)?"}
+    names = []
+    for parts in ("BY-NC-SA", "BY-NC-ND", "BY-NC", "BY-SA", "BY-ND", "BY"):
+        title = " ".join(words[part] for part in parts.split("-"))
+        for version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+            number = version.replace(".", " ")
+            names.append((f"CC-{parts}-{version}", rf"(?:(?:creative commons|cc) )(?:{title}|{parts.lower().replace('-', ' ')})(?: {_LICENCE})? {_V}{number}"))
+    return names
+
+
+# Licence and how people write its name, as a pattern over normalised words.
+LICENCE_NAMES = [
+    ("MIT", "(?:mit|expat)"),
+    ("Apache-2.0", rf"apache (?:software )?(?:{_LICENCE} )?{_V}2(?: 0)?"),
+    *(name for v in ("3.0", "2.0") for name in _gnu_names("GPL", "gpl", "", v)),
+    *(name for v in ("3.0", "2.1") for name in _gnu_names("LGPL", "lgpl", "lesser ", v)),
+    *_gnu_names("AGPL", "agpl", "affero ", "3.0"),
+    ("BSD-3-Clause", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)"),
+    ("BSD-2-Clause", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|(?:simplified|freebsd) bsd)"),
+    ("ISC", "isc"),
+    ("MPL-2.0", rf"(?:mozilla public {_LICENCE}(?: mpl)?|mpl) ?{_V}2(?: 0)?"),
+    ("CC0-1.0", "(?:cc0|creative commons zero)(?: 1 0)?"),
+    *_creative_commons_names(),
+]
+_NAMES = "(?:" + "|".join(f"({pattern})" for _, pattern in LICENCE_NAMES) + r")\b"
+_UNDER = re.compile(rf"\bunder (?:(?:the|a|an|either|both|one|of|terms|and|conditions) )*{_NAMES}")
+_IDENTIFIER = re.compile(rf"\bspdx {_LICENCE} identifier {_NAMES}")
+_FURTHER = re.compile(rf"(?: {_LICENCE})?(?: or| and)(?: at your option)?(?: the)? {_NAMES}")
+_GRANTED = re.compile(r"\b(?:(?:re|dual |multi |tri )?licen[sc]ed|released|distributed|published|available|provided|offered|shared|covered|open sourced|made public)\b")
+_DENIED = re.compile(r"\b(?:not|never|no longer|[a-z]+n t)(?! only\b)(?: [a-z]+){0,2} $")
+
 # A sentence ends at a line break that a blank line or a capitalised word follows, or at
 # a stop before white space; line breaks inside a sentence are only spaces.
 _SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n(?=\s*(?:\n|[A-Z][a-z]|[0-9*]))")
@@ -116,6 +151,38 @@ def without_comment_marks(text: str) -> str:
     return _LINE_MARK.sub("", _BLOCK_COMMENT.sub(lambda m: _STARS.sub("", m[0]), text))
 
 
+def _places(words: str, parts: list[str]) -> Iterator[tuple[int, int]]:
+    """Start and end of each place where the parts follow one another, with any
+    words between two of them, beginning as late as possible."""
+    words, parts = f" {words} ", [f" {part} " for part in parts]
+    at = 0
+    while True:
+        for part in parts:
+            start = words.find(part, at)
+            if start < 0:
+                return
+            at = start + len(part) - 1
+        for part in reversed(parts[:-1]):
+            start = words.rfind(part, 0, start + 1)
+        yield start, at - 1
+
+
+def _statements(words: str, begins: list[int]) -> Iterator[tuple[int, str]]:
+    """Where a short statement stands, and each licence it names."""
+    found = []
+    for match in _UNDER.finditer(words) if "under " in words else ():
+        before = words[begins[bisect_right(begins, match.start()) - 1] : match.start()]
+        granted = [*_GRANTED.finditer(before)]
+        if granted and not _DENIED.search(before[: granted[-1].start()]) and not _DENIED.search(before[granted[-1].end() :]):
+            found.append(match)
+    found += _IDENTIFIER.finditer(words) if "spdx " in words else ()
+    for match in found:
+        start, name = match.start(), match
+        while name:
+            yield start, LICENCE_NAMES[name.lastindex - 1][0]
+            name = _FURTHER.match(words, name.end())
+
+
 class LicenceRules:
     """Licence sentences by number, and the rules as sequences of numbers."""
 
@@ -129,33 +196,32 @@ class LicenceRules:
         for sentence in numbers:
             parts = [normalise(p) for p in sentence.split("...")]
             fixed = [p for p in parts if p]
-            pattern = re.compile(rf"\b{f'(?: .{{1,{OPEN_CHARS}}}?)? '.join(fixed)}\b")
-            self.sentences.append((max(fixed, key=len), pattern, not parts[0]))
+            self.sentences.append((max(fixed, key=len), fixed, not parts[0]))
 
-    def _known(self, text: str) -> list[tuple[int, int, int]]:
-        """(first sentence, last sentence, number) of the licence sentences."""
+    def _known(self, text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, str]]]:
+        """(first sentence, last sentence, number) of the licence sentences, and
+        (sentence, licence) of the short statements."""
         sentences = [(i, n) for i, s in enumerate(_SENTENCE_END.split(without_comment_marks(text))) if (n := normalise(s))]
         words = " ".join(n for _, n in sentences)
         wanted = [(k, *rule) for k, (longest, *rule) in enumerate(self.sentences) if longest in words]
-        if not wanted:
-            return []
         begins, ends, at = [], {}, 0
         for i, n in sentences:
             begins.append(at)
             ends[at + len(n)] = i
             at += len(n) + 1
         found = []
-        for k, pattern, open_start in wanted:
-            for match in pattern.finditer(words):
-                first = bisect_right(begins, match.start()) - 1
-                if match.end() in ends and match.start() - begins[first] <= (OPEN_CHARS if open_start else 0):
-                    found.append((sentences[first][0], ends[match.end()], k))
-        return sorted(found)
+        for k, parts, open_start in wanted:
+            for start, end in _places(words, parts):
+                first = bisect_right(begins, start) - 1
+                if end in ends and (open_start or start == begins[first]):
+                    found.append((sentences[first][0], ends[end], k))
+        return sorted(found), [(sentences[bisect_right(begins, start) - 1][0], licence) for start, licence in _statements(words, begins)]
 
     def recognise(self, text: str) -> list[tuple[str, int, int]]:
         """(licence, first sentence, last sentence) for every match in order;
-        the longest match wins and no sentence serves two matches."""
-        known = self._known(text)
+        the longest match wins and no sentence serves two notices. A short
+        statement may name several licences."""
+        known, statements = self._known(text)
         matches, free, best = [], 0, None
         for k, (first, _, number) in enumerate(known):
             if first < free:
@@ -171,7 +237,9 @@ class LicenceRules:
             if best and (k + 1 == len(known) or known[k + 1][0] > first):
                 matches.append((best[1], first, best[0][0]))
                 free, best = best[0][0] + 1, None
-        return matches
+        held = {i for _, first, last in matches for i in range(first, last + 1)}
+        matches += dict.fromkeys((licence, i, i) for i, licence in statements if i not in held)
+        return sorted(matches, key=lambda match: match[1])
 
 
 def find_licences(df: DataFrame, rules: list[tuple[str, list[str]]] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

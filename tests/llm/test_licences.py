@@ -74,3 +74,37 @@ def test_a_name_with_a_stop_and_denied_licences():
     rules = LicenceRules(LICENCE_RULES)
     assert [m[0] for m in rules.recognise(NOTICES["BSD-3-Clause"].replace("the copyright holder", "Example Inc."))] == ["BSD-3-Clause"]
     assert rules.recognise("This is not released under the MIT License.") == []
+
+
+@pytest.mark.parametrize(
+    ("text", "licences"),
+    [
+        ("This project is licensed under the MIT License - see the LICENSE.md file for details.", ["MIT"]),
+        ("Distributed under the MIT License. See LICENSE for more information.", ["MIT"]),
+        ("// SPDX-License-Identifier: Apache-2.0\nint main;", ["Apache-2.0"]),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]),
+        ("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */", ["MIT", "Apache-2.0"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("Shared under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence, as ever.", ["CC-BY-NC-SA-3.0"]),
+        ("The text is licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+        ("Licensed under either of the Apache License, Version 2.0 or the MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("It is free, and released under the GPLv3 or any later version.", ["GPL-3.0-or-later"]),
+        ("The code is available under the 3-clause BSD license.", ["BSD-3-Clause"]),
+        ("This is not legal advice. The code is released under the MIT License.", ["MIT"]),
+        ("This code isn't licensed under the MIT License.", []),
+        ("It was never released under the Apache License 2.0.", []),
+        ("It is no longer available under CC BY 4.0.", []),
+        ("It is released, but not under the MIT License.", []),
+        ("She studied under MIT professors.", []),
+        ("Released under the mitigation plan.", []),
+    ],
+)
+def test_short_statements_anywhere_in_a_sentence(text, licences):
+    assert [m[0] for m in LicenceRules(LICENCE_RULES).recognise(f"Some words.\n{text}\nMore words.")] == licences
+
+
+def test_a_long_list_of_names_in_a_notice():
+    names = ", ".join(f"the University of Town {i}" for i in range(200))
+    text = NOTICES["BSD-3-Clause"].replace("the copyright holder", names)
+    assert [m[0] for m in LicenceRules(LICENCE_RULES).recognise(text)] == ["BSD-3-Clause"]

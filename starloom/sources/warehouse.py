@@ -84,20 +84,26 @@ class Warehouse:
             return self._state
         state: dict[str, dict[str, PartVersion]] = {}
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_dir)
-            # The log holds a few records per load, so its latest-per-part
-            # summary is small enough to bring to the driver.
-            latest = log.groupBy("table_name", "part").agg(
-                F.max_by(F.struct("version", "path"), "version").alias("v")
-            )
-            for row in latest.collect():
-                state.setdefault(row.table_name, {})[row.part] = PartVersion(row.v.version, row.v.path)
+            state = self._latest(self._log())
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
         self._state = state
         return state
 
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_dir)
+
+    @staticmethod
+    def _latest(log: DataFrame) -> dict[str, dict[str, PartVersion]]:
+        """The latest version of every part in commit records. There are a few
+        records per load, so this summary is small enough for the driver."""
+        state: dict[str, dict[str, PartVersion]] = {}
+        latest = log.groupBy("table_name", "part").agg(F.max_by(F.struct("version", "path"), "version").alias("v"))
+        for row in latest.collect():
+            state.setdefault(row.table_name, {})[row.part] = PartVersion(row.v.version, row.v.path)
+        return state
+
     def refresh(self) -> None:
         """Forget cached state, so the next call reads the commit log again."""
         self._state = None
@@ -113,6 +119,12 @@ class Warehouse:
         versions = [v.version for v in self._load_state().get(table, {}).values()]
         return max(versions, default=0) + 1
 
+    def last_change(self) -> int | None:
+        """When the latest commit was made, in microseconds since 1970."""
+        if not self._load_state():
+            return None
+        return self._log().agg(F.max(F.unix_micros("committed_at"))).first()[0]
+
     # -- reads -------------------------------------------------------------
     def read(self, table: str, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
         """The table's current rows, or an empty table of that schema."""
@@ -272,3 +284,26 @@ class Warehouse:
             folder = unquote(f[f.index(marker) + len(marker):].split("/", 1)[0])
             parts[unquote(folder)] = folder
         return parts
+
+    def restore(self, tables: list[str], moment: int) -> list[str]:
+        """Return tables together to their state at a moment, in microseconds
+        since 1970, by one commit that publishes their earlier folders again.
+
+        Nothing is copied or removed, so a restore can itself be undone. Returns
+        the tables that had changed since. Commits are told apart by the time
+        they carry, so the machines that load a warehouse need clocks that agree.
+        """
+        with self._lock:
+            now = self._load_state()
+            then = self._latest(self._log().where(F.unix_micros("committed_at") <= moment)) if now else {}
+            changed = [t for t in tables if now.get(t, {}) != then.get(t, {})]
+            records = []
+            for table in changed:
+                version, earlier = self.next_version(table), then.get(table, {})
+                # Only parts newer than the whole hide their rows in it.
+                whole = earlier.get(WHOLE, PartVersion(-1, None)).version
+                for part in now[table]:
+                    held = earlier.get(part, PartVersion(-1, None))
+                    records.append((table, part, version + (held.version > whole), held.path))
+            self.commit(records)
+        return changed

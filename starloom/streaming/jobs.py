@@ -15,6 +15,10 @@ from starloom.sources.landing import match_datasets
 from starloom.sources.tables import LANDED_LINES_SCHEMA, SOURCE_DATASETS_SCHEMA, table_path
 from starloom.sources.warehouse import Warehouse
 
+# Most bytes of new files that one micro-batch takes. Its jobs, state commits
+# and published tables cost much the same for one small file as for hundreds.
+BATCH_BYTES = 4 * 1024**3
+
 UNITS_TABLE = "branch_units_per_year"
 VOLUME_TABLE = "landing_volume_per_hour"
 
@@ -35,10 +39,11 @@ VOLUME_SCHEMA = T.StructType(
 )
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file or folder read as a stream, ``files_per_batch`` new
-    files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    files per micro-batch or, by default, as many as ``BATCH_BYTES`` hold."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def stream_path(tables_dir: str, name: str) -> str:
@@ -64,7 +69,7 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, publish, output_mode
 
 
 # -- units per branch name and year -------------------------------------------
-def maintain_units_per_year(wh: Warehouse, source_path: str, files_per_batch: int = 1) -> None:
+def maintain_units_per_year(wh: Warehouse, source_path: str, files_per_batch: int | None = None) -> None:
     """Keep the yearly units report current over a stream of source files.
 
     The running sums live in the checkpointed state store, one row per
@@ -90,7 +95,7 @@ def streaming_branch_units_per_year(spark: SparkSession, tables_dir: str) -> Dat
 
 
 # -- landed files --------------------------------------------------------------
-def ingest_landing_stream(wh: Warehouse, landing_path: str, datasets_path: str, files_per_batch: int = 1) -> None:
+def ingest_landing_stream(wh: Warehouse, landing_path: str, datasets_path: str, files_per_batch: int | None = None) -> None:
     """Ingest landed lines as their files arrive.
 
     Each micro-batch goes through the batch ingest. The lines of a delivery
@@ -115,7 +120,7 @@ def stream_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- star load -----------------------------------------------------------------
-def load_star_stream(wh: Warehouse, source_path: str, files_per_batch: int = 1) -> None:
+def load_star_stream(wh: Warehouse, source_path: str, files_per_batch: int | None = None) -> None:
     """Load the star from source files arriving in any order.
 
     Each micro-batch is kept as a bronze part of its own. The days it touches
@@ -151,7 +156,7 @@ def streaming_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- landing volume per hour ----------------------------------------------------
-def maintain_landing_volume(wh: Warehouse, landing_path: str, datasets_path: str, files_per_batch: int = 1) -> None:
+def maintain_landing_volume(wh: Warehouse, landing_path: str, datasets_path: str, files_per_batch: int | None = None) -> None:
     """Lines and files landed per dataset per UTC hour, kept current.
 
     The state holds one count per (hour, file), which no watermark expires,

@@ -38,8 +38,8 @@ def test_yearly_units_over_several_micro_batches_and_a_restart(spark, sf0001):
     source = read_table(spark, sf0001, "cars_data")
     folder = split_into_files(spark, source, F.col("date_id").asc_nulls_first(), 3)
     wh = open_warehouse(spark, "stream-units")
-    jobs.maintain_units_per_year(wh, folder)
-    jobs.maintain_units_per_year(wh, folder)
+    jobs.maintain_units_per_year(wh, folder, files_per_batch=1)
+    jobs.maintain_units_per_year(wh, folder, files_per_batch=1)
     assert rows(wh.read(jobs.UNITS_TABLE, jobs.UNITS_SCHEMA)) == rows(silver.branch_units_per_year(spark, sf0001))
 
 
@@ -48,8 +48,8 @@ def test_landed_files_stream_equals_the_batch_ingest(spark, sf0001):
     folder = split_into_files(spark, lines, F.col("landed_at"), 3, whole=("file_path", "landed_at"))
     wh = open_warehouse(spark, "stream-landing")
     datasets = table_path(sf0001, "source_datasets")
-    jobs.ingest_landing_stream(wh, folder, datasets)
-    jobs.ingest_landing_stream(wh, folder, datasets)
+    jobs.ingest_landing_stream(wh, folder, datasets, files_per_batch=1)
+    jobs.ingest_landing_stream(wh, folder, datasets, files_per_batch=1)
     assert rows(landing.ingested_rows(wh)) == rows(landing.ingest_landed_files(spark, sf0001))
 
 
@@ -63,7 +63,7 @@ def test_landed_deliveries_cut_across_files(spark, sf0001):
     folder = in_stored_order(spark, read_table(spark, sf0001, "landed_lines"), 3)
     wh = open_warehouse(spark, "stream-landing-cut")
     for _ in range(2):
-        jobs.ingest_landing_stream(wh, folder, table_path(sf0001, "source_datasets"))
+        jobs.ingest_landing_stream(wh, folder, table_path(sf0001, "source_datasets"), files_per_batch=1)
     assert rows(landing.ingested_rows(wh)) == rows(landing.ingest_landed_files(spark, sf0001))
 
 
@@ -72,9 +72,23 @@ def test_star_from_days_cut_across_files(spark, sf0001):
     folder = in_stored_order(spark, source, 3)
     wh = open_warehouse(spark, "stream-star-cut")
     for _ in range(2):
-        jobs.load_star_stream(wh, folder)
+        jobs.load_star_stream(wh, folder, files_per_batch=1)
     whole = open_warehouse(spark, "batch-star")
     gold.run_increment(whole, source)
     assert rows(gold.fact_with_natural_ids(wh)) == rows(gold.fact_with_natural_ids(whole))
     names = ["branch_id", "branch_name"]
     assert rows(wh.read("dim_branch", DIM_BRANCH.schema).select(*names)) == rows(whole.read("dim_branch", DIM_BRANCH.schema).select(*names))
+
+
+def micro_batches(spark, wh, name):
+    """How many micro-batches a stream has committed."""
+    return spark.read.text(f"{jobs.checkpoint_of(wh, name)}/commits/*").select("_metadata.file_path").distinct().count()
+
+
+def test_small_source_files_share_a_micro_batch(spark, sf0001):
+    source = read_table(spark, sf0001, "cars_data")
+    folder = split_into_files(spark, source, F.col("date_id"), 3)
+    wh = open_warehouse(spark, "stream-units-together")
+    jobs.maintain_units_per_year(wh, folder)
+    assert micro_batches(spark, wh, jobs.UNITS_TABLE) == 1
+    assert rows(wh.read(jobs.UNITS_TABLE, jobs.UNITS_SCHEMA)) == rows(silver.branch_units_per_year(spark, sf0001))

@@ -170,11 +170,14 @@ def maintain_landing_volume(wh: Warehouse, landing_path: str, datasets_path: str
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         datasets = batch.sparkSession.read.schema(SOURCE_DATASETS_SCHEMA).parquet(datasets_path)
-        matched = match_datasets(batch, datasets)
+        # Kept, because the match reads the counts more than once.
+        counts = batch.persist()
+        matched = match_datasets(counts, datasets)
         volume = matched.groupBy("dataset_id", "window_start").agg(
             F.sum("lines").cast("bigint").alias("lines"), F.countDistinct("file_path").alias("files")
         )
         wh.replace(VOLUME_TABLE, volume)
+        counts.unpersist()
 
     run_until_caught_up(per_file, checkpoint_of(wh, VOLUME_TABLE), publish, "complete")
 

@@ -92,3 +92,11 @@ def test_small_source_files_share_a_micro_batch(spark, sf0001):
     jobs.maintain_units_per_year(wh, folder)
     assert micro_batches(spark, wh, jobs.UNITS_TABLE) == 1
     assert rows(wh.read(jobs.UNITS_TABLE, jobs.UNITS_SCHEMA)) == rows(silver.branch_units_per_year(spark, sf0001))
+
+
+def test_small_landed_files_share_a_micro_batch(spark, sf0001):
+    folder = in_stored_order(spark, read_table(spark, sf0001, "landed_lines"), 3)
+    wh = open_warehouse(spark, "stream-volume-together")
+    jobs.maintain_landing_volume(wh, folder, table_path(sf0001, "source_datasets"))
+    assert micro_batches(spark, wh, jobs.VOLUME_TABLE) == 1
+    assert rows(wh.read(jobs.VOLUME_TABLE, jobs.VOLUME_SCHEMA)) == rows(jobs.landing_volume_per_hour(spark, sf0001))

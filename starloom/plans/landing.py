@@ -4,7 +4,9 @@ delivery, and measuring how late sales arrive.
 The ingested table is stored in parts named by the folder of each file
 (``landing/<dataset>/yyyy/mm/dd``), so a run rewrites only the folders it
 received files for, and a file delivered again lands in the same part as
-its first delivery, where it replaces that delivery's rows. The quarantine
+its first delivery, where it replaces that delivery's rows. The first run is
+stored whole, because it may bring thousands of folders with few rows each;
+folders rewritten later hide their rows in it. The quarantine
 and the list of loaded deliveries are small and kept in one part per
 dataset. All three are published together in one commit, so a rerun never
 loads a delivery twice.
@@ -20,7 +22,7 @@ from starloom.functions import date_from_id
 from starloom.operators.joins import bounded_broadcast
 from starloom.plans.common import STORED_TABLES, open_warehouse
 from starloom.plans.gold import LoadReport, run_increment
-from starloom.schema import FACT_SALES, SOURCE_COLUMNS, SOURCE_SCHEMA
+from starloom.schema import FACT_SALES, FOLDER_SQL, INGESTED_TABLE, PART_EXPRESSIONS, SOURCE_COLUMNS, SOURCE_SCHEMA
 from starloom.sources.landing import (
     ACCEPTED,
     BLANK,
@@ -34,9 +36,8 @@ from starloom.sources.landing import (
     superseded_flags,
 )
 from starloom.sources.tables import read_table
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import WHOLE, Warehouse
 
-INGESTED_TABLE = "landed_source"
 QUARANTINE_TABLE = "landed_quarantine"
 DELIVERIES_TABLE = "landed_deliveries"
 FOLDER = "_folder"
@@ -65,13 +66,6 @@ DELIVERIES_SCHEMA = T.StructType(
 DATASET_PART = "_dataset"
 
 
-def folder_of(path: F.Column) -> F.Column:
-    """The folder part of a file path ('.' for a bare file name, because a
-    stored part needs a name)."""
-    folder = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
-    return F.when(folder == "", F.lit(".")).otherwise(folder)
-
-
 def accepted_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """Parsed lines of the latest delivery of each path of an enabled dataset."""
     matched = match_datasets(spread_lines(lines), datasets).where(F.col("enabled"))
@@ -98,7 +92,7 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame,
         | (F.lit(continued) & (F.col("landed_at") == F.col("_loaded_at")))
     )
     fresh = fresh.withColumn("_goes_on", F.coalesce(F.col("landed_at") == F.col("_loaded_at"), F.lit(False))).drop("_loaded_at")
-    parsed = parse_lines(fresh, dataset_delimiters(datasets)).withColumn(FOLDER, folder_of(F.col("file_path")))
+    parsed = parse_lines(fresh, dataset_delimiters(datasets)).withColumn(FOLDER, F.expr(FOLDER_SQL))
     parsed = parsed.checkpoint(eager=True)
     touched = parsed.select(FOLDER, "dataset_id").distinct().collect()
     if not touched:
@@ -109,7 +103,7 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame,
     more_lines = parsed.where("_goes_on").select("file_path", "line_number").distinct()
 
     def merged(table: str, schema: T.StructType, new_rows: DataFrame, part: str, parts: list[str], part_of) -> DataFrame:
-        stored = wh.read(table, schema, parts=parts).join(bounded_broadcast(new_paths), "file_path", "left_anti")
+        stored = wh.read_parts(table, schema, parts).join(bounded_broadcast(new_paths), "file_path", "left_anti")
         if continued:
             # Deliveries are listed by path, all else by line.
             again = more_lines if "line_number" in schema.fieldNames() else more_lines.select("file_path").distinct()
@@ -119,12 +113,14 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame,
 
     accepted = parsed.where(F.col("kind") == ACCEPTED)
     rejected = parsed.where(F.col("kind") == REJECTED)
-    by_folder = folder_of(F.col("file_path"))
     by_dataset = F.col("dataset_id")
-    # A touched part left with no rows is retired in the same commit.
-    records = wh.stage_parts(
-        table, merged(table, INGESTED_SCHEMA, accepted, FOLDER, folders, by_folder), FOLDER, folders
-    )
+    if table in PART_EXPRESSIONS and not wh.exists(table):
+        records = [(table, WHOLE, *wh.stage(table, accepted.select(*INGESTED_COLUMNS)))]
+    else:
+        # A touched part left with no rows is retired in the same commit.
+        records = wh.stage_parts(
+            table, merged(table, INGESTED_SCHEMA, accepted, FOLDER, folders, F.expr(FOLDER_SQL)), FOLDER, folders
+        )
     records += wh.stage_parts(
         QUARANTINE_TABLE,
         merged(QUARANTINE_TABLE, QUARANTINE_SCHEMA, rejected, DATASET_PART, dataset_parts, by_dataset),

@@ -144,4 +144,8 @@ DIM_BY_NAME = {d.name: d for d in DIMENSIONS}
 
 # Tables that may be stored whole at first and rewritten part by part later,
 # with the expression that names the part a row belongs to.
-PART_EXPRESSIONS = {FACT_SALES.table: FACT_SALES.bucket_sql}
+INGESTED_TABLE = "landed_source"
+# The folder of a landed file; '.' for a bare file name, because a stored part
+# needs a name.
+FOLDER_SQL = "regexp_replace(regexp_extract(file_path, '^(.*)/[^/]*$', 1), '^$', '.')"
+PART_EXPRESSIONS = {FACT_SALES.table: FACT_SALES.bucket_sql, INGESTED_TABLE: FOLDER_SQL}

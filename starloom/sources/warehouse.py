@@ -142,6 +142,15 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return reduce(DataFrame.unionByName, frames)
 
+    def read_parts(self, table: str, schema: T.StructType, parts: list[str]) -> DataFrame:
+        """Rows that belong to some parts, whether these are stored by
+        themselves or within the table's whole."""
+        rows = self.read(table, schema, parts=parts)
+        if table in PART_EXPRESSIONS and WHOLE in self.parts(table):
+            whole = self.read(table, schema, parts=[WHOLE])
+            rows = rows.unionByName(whole.where(F.expr(PART_EXPRESSIONS[table]).cast("string").isin(parts)))
+        return rows
+
     def _parts_replaced_in_whole(self, table: str) -> list[str]:
         """Parts written or retired since the table was last stored whole."""
         return self.changed_since(table, self._load_state()[table][WHOLE].version) if table in PART_EXPRESSIONS else []

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from starloom.plans import gold
+from datetime import datetime
+
+from starloom.plans import gold, landing
 from starloom.plans.common import open_warehouse
-from starloom.schema import FACT_SALES, SOURCE_SCHEMA
+from starloom.schema import FACT_SALES, INGESTED_TABLE, SOURCE_SCHEMA
+from starloom.sources.tables import LANDED_LINES_SCHEMA, SOURCE_DATASETS_SCHEMA
 
 
 def sale(day, revenue, branch="B1"):
@@ -22,3 +25,20 @@ def test_a_first_fact_is_stored_whole_and_later_days_replace_theirs(spark):
     assert sorted(map(tuple, facts)) == [
         ("DT20240101", "B1", 10), ("DT20240102", "B1", 20), ("DT20240103", "B1", 35), ("DT20240103", "B2", 40), ("DT20240104", "B1", 50)
     ]
+
+
+def test_first_landed_files_are_stored_whole_and_a_new_delivery_replaces_its_own(spark):
+    settings = [("a", "in/", ",", False, ["branch_id", "revenue"], True)]
+    datasets = spark.createDataFrame(settings, SOURCE_DATASETS_SCHEMA)
+
+    def delivery(path, day, *lines):
+        return [(path, n, line, datetime(2024, 1, day)) for n, line in enumerate(lines, 1)]
+
+    wh = open_warehouse(spark, "first-landed")
+    first = delivery("in/1/a.csv", 1, "B1,1", "B2,2") + delivery("in/1/b.csv", 1, "B3,3") + delivery("in/2/c.csv", 1, "B4,4")
+    landing.ingest_new_deliveries(wh, spark.createDataFrame(first, LANDED_LINES_SCHEMA), datasets)
+    assert list(wh.parts(INGESTED_TABLE)) == [""]
+    again = delivery("in/1/a.csv", 2, "B5,5") + delivery("in/2/c.csv", 2, "not a number,x")
+    assert landing.ingest_new_deliveries(wh, spark.createDataFrame(again, LANDED_LINES_SCHEMA), datasets) == ["in/1", "in/2"]
+    rows = landing.ingested_rows(wh).select("file_path", "branch_id", "revenue").collect()
+    assert sorted(map(tuple, rows)) == [("in/1/a.csv", "B5", 5), ("in/1/b.csv", "B3", 3)]

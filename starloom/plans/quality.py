@@ -90,9 +90,19 @@ SOURCE_COLUMN_PROFILE_SQL = _profile_sql()
 
 
 # -- duplicate_source_rows ----------------------------------------------------
+MOST_HASHES = 5_000_000  # that a task looks up in memory, a number each
+
+
 def duplicate_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Source records occurring more than once, NULL equal to NULL."""
-    counted = read_source(spark, tables_dir).groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Source records occurring more than once, NULL equal to NULL.
+
+    Few records do. Counting hashes first finds them without holding or moving
+    whole records; only records with a repeated hash are then compared.
+    """
+    source = read_source(spark, tables_dir).withColumn("_hash", F.xxhash64(*SOURCE_COLUMNS))
+    repeated = source.groupBy("_hash").count().where("count > 1").select("_hash").checkpoint(eager=True)
+    candidates = source.join(bounded_broadcast(repeated, MOST_HASHES), "_hash", "left_semi")
+    counted = candidates.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2)
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import date_from_id, date_from_parts
+from starloom.operators.joins import bounded_broadcast
 from starloom.plans.common import open_warehouse
 from starloom.plans.intake import VALIDATE_SOURCE_SCHEMA_SQL, split_valid
 from starloom.schema import DIMENSIONS, FACT_SALES, SOURCE_COLUMNS, SOURCE_SCHEMA, DimensionSpec
@@ -22,14 +23,16 @@ TEXT_COLUMNS = tuple(f.name for f in SOURCE_SCHEMA.fields if f.dataType.typeName
 
 
 # -- clean_source_sales --------------------------------------------------------
-def spellings_to_replace(df: DataFrame, column: str) -> DataFrame:
-    """Spellings of an id (column, _best) that give way to the most frequent
-    one among those that differ only in the case of ASCII letters, ties going
-    to the smallest."""
-    folded = F.translate(column, ascii_uppercase, ascii_lowercase)
-    spellings = df.where(F.col(column).isNotNull()).groupBy(column).count().withColumn("_folded", folded)
-    best = spellings.groupBy("_folded").agg(F.min(F.struct((-F.col("count")).alias("_order"), column))[column].alias("_best"))
-    return spellings.join(best, "_folded").where(F.col(column) != F.col("_best")).select(column, "_best")
+def spellings_to_replace(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Spellings of ids (_column, _spelling, _best) that give way to the most
+    frequent one among those of their column that differ only in the case of
+    ASCII letters, ties going to the smallest. All columns are counted in one
+    pass over the rows."""
+    ids = F.explode(F.array(*(F.struct(F.lit(c).alias("_column"), F.col(c).alias("_spelling")) for c in columns)))
+    spellings = df.select(ids.alias("_id")).select("_id.*").where("_spelling is not null").groupBy("_column", "_spelling").count()
+    alike = Window.partitionBy("_column", F.translate("_spelling", ascii_uppercase, ascii_lowercase))
+    best = F.first("_spelling").over(alike.orderBy(F.desc("count"), "_spelling"))
+    return spellings.select("_column", "_spelling", best.alias("_best")).where("_spelling <> _best")
 
 
 def clean_source_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,9 +54,10 @@ def clean_source_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
             "day": F.dayofmonth("_day"),
         }
     )
-    clean = rows
+    clean, replaced = rows, spellings_to_replace(rows, ID_COLUMNS).checkpoint(eager=True)
     for column in ID_COLUMNS:
-        clean = clean.join(spellings_to_replace(rows, column), column, "left")
+        own = replaced.where(F.col("_column") == column).select(F.col("_spelling").alias(column), "_best")
+        clean = clean.join(bounded_broadcast(own), column, "left")
         clean = clean.withColumn(column, F.coalesce("_best", column)).drop("_best")
     wh.replace_all({CLEAN_TABLE: clean.select(*SOURCE_COLUMNS).distinct(), UNUSABLE_TABLE: undated.unionByName(too_long)})
     return wh.read(CLEAN_TABLE, SOURCE_SCHEMA)

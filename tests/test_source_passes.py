@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.plans import quality
+from starloom.plans import quality, repair
 from starloom.schema import SOURCE_SCHEMA
 from starloom.session import new_work_dir
 
@@ -21,3 +21,12 @@ def test_only_records_with_a_repeated_hash_are_compared(spark):
     found = quality.duplicate_source_rows(spark, folder)
     assert [tuple(r) for r in found.collect()] == [(*ROW, 3)]
     assert "LeftSemi" in plan(found)
+
+
+def test_spellings_of_all_ids_are_counted_in_one_pass(spark):
+    folder = new_work_dir(spark, "spellings")
+    ids = [("br1", "D1"), ("BR1", "d1"), ("BR1", "d1"), ("B2", None), ("b2", "D3")]
+    spark.createDataFrame(ids, "branch_id string, dealer_id string").write.parquet(folder)
+    found = repair.spellings_to_replace(spark.read.parquet(folder), ("branch_id", "dealer_id"))
+    assert sorted(map(tuple, found.collect())) == [("branch_id", "b2", "B2"), ("branch_id", "br1", "BR1"), ("dealer_id", "D1", "d1")]
+    assert plan(found).count("Relation [") == 1

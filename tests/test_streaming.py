@@ -108,3 +108,12 @@ def test_landed_deliveries_of_small_files_share_a_micro_batch(spark, sf0001):
     jobs.ingest_landing_stream(wh, folder, table_path(sf0001, "source_datasets"))
     assert micro_batches(spark, wh, "landed_files") == 1
     assert rows(landing.ingested_rows(wh)) == rows(landing.ingest_landed_files(spark, sf0001))
+
+
+def test_star_from_small_files_is_loaded_at_once(spark, sf0001):
+    source = read_table(spark, sf0001, "cars_data").where("date_id between 'DT20240301' and 'DT20240320'")
+    wh, whole = open_warehouse(spark, "stream-star-together"), open_warehouse(spark, "batch-star")
+    jobs.load_star_stream(wh, in_stored_order(spark, source, 3))
+    gold.run_increment(whole, source)
+    assert micro_batches(spark, wh, "star") == 1
+    assert rows(gold.fact_with_natural_ids(wh)) == rows(gold.fact_with_natural_ids(whole))

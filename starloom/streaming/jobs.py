@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.joins import bounded_broadcast
 from starloom.operators.silver import build_silver
 from starloom.operators.watermark import advance_watermark
 from starloom.plans import gold, landing
@@ -137,14 +138,16 @@ def load_star_stream(wh: Warehouse, source_path: str, files_per_batch: int | Non
     def publish(batch: DataFrame, batch_id: int) -> None:
         part = f"stream-{batch_id:09d}"
         wh.replace_part(gold.BRONZE_TABLE, part, batch.where(F.col("date_id").isNotNull()))
-        new_days = wh.read(gold.BRONZE_TABLE, SOURCE_SCHEMA, parts=[part]).select("date_id").distinct()
+        new_days = wh.read(gold.BRONZE_TABLE, SOURCE_SCHEMA, parts=[part]).select("date_id").distinct().persist()
         high = new_days.agg(F.max("date_id")).first()[0]
         if high is None:
             return
         bronze = wh.read(gold.BRONZE_TABLE, SOURCE_SCHEMA)
         gold.load_dimensions(wh, build_silver(bronze), DIMENSIONS)
-        touched = bronze.join(new_days, "date_id", "left_semi").select(*SOURCE_SCHEMA.fieldNames())
+        # Broadcast, so that bronze is not shuffled to find the rows of few days.
+        touched = bronze.join(bounded_broadcast(new_days), "date_id", "left_semi").select(*SOURCE_SCHEMA.fieldNames())
         gold.load_fact(wh, build_silver(touched))
+        new_days.unpersist()
         advance_watermark(wh, max(high, gold.current_low(wh) or high))
 
     run_until_caught_up(stream, checkpoint_of(wh, "star"), publish)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import gold, landing, silver
 from starloom.plans.common import open_warehouse
-from starloom.schema import DIM_BRANCH
+from starloom.schema import DIM_BRANCH, SOURCE_SCHEMA
 from starloom.session import new_work_dir
 from starloom.sources.tables import read_table, table_path
 from starloom.streaming import jobs
@@ -117,3 +117,15 @@ def test_star_from_small_files_is_loaded_at_once(spark, sf0001):
     gold.run_increment(whole, source)
     assert micro_batches(spark, wh, "star") == 1
     assert rows(gold.fact_with_natural_ids(wh)) == rows(gold.fact_with_natural_ids(whole))
+
+
+def test_rows_of_new_days_are_found_without_shuffling_bronze(spark, monkeypatch):
+    source = spark.createDataFrame([("B1", "D1", "Brand-K1", 5, 1, "DT20240101", 1, 1, 2024, "x", "y")], SOURCE_SCHEMA)
+    folder, plans = new_work_dir(spark, "one-day"), []
+    source.write.parquet(folder)
+    load_fact = gold.load_fact
+    monkeypatch.setattr(gold, "load_fact", lambda wh, silver: plans.append(silver._jdf.queryExecution().optimizedPlan().toString()) or load_fact(wh, silver))
+    wh = open_warehouse(spark, "stream-star-days")
+    jobs.load_star_stream(wh, folder)
+    assert [r.date_id for r in gold.fact_with_natural_ids(wh).collect()] == ["DT20240101"]
+    assert "rightHint=(strategy=broadcast)" in plans[0]

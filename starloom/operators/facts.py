@@ -18,6 +18,10 @@ from starloom.schema import FactSpec
 
 BUCKET_COLUMN = "_date_bucket"
 
+# A hashed key combination takes some hundred bytes in every executor, so only
+# those of a batch of at most this many rows are broadcast.
+BROADCAST_COMBINATIONS = 200_000
+
 
 def resolve_keys(silver: DataFrame, dims: dict[str, DataFrame], spec: FactSpec) -> DataFrame:
     """Swap natural ids for surrogate keys, keeping every silver row.
@@ -48,10 +52,13 @@ def replace_grain(stored: DataFrame, batch: DataFrame, spec: FactSpec) -> DataFr
     """Stored rows whose key combination the batch does not hold, plus the batch.
 
     The batch's combinations are distinct per task before the shuffle and the
-    removal is a NULL-safe anti join, planned as a hash join on the four keys.
+    removal is a NULL-safe anti join on the four keys, a broadcast join only for
+    small batches.
     """
     combos = batch.select(*spec.keys).distinct()
-    kept = stored.alias("s").join(bounded_broadcast(combos).alias("b"), grain_condition("s", "b", spec.keys), "left_anti")
+    if batch.limit(BROADCAST_COMBINATIONS + 1).count() <= BROADCAST_COMBINATIONS:
+        combos = F.broadcast(combos)
+    kept = stored.alias("s").join(combos.alias("b"), grain_condition("s", "b", spec.keys), "left_anti")
     return kept.select(*spec.columns).unionByName(batch.select(*spec.columns))
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from starloom.operators import facts
 from starloom.plans import quality, repair
-from starloom.schema import SOURCE_SCHEMA
+from starloom.schema import FACT_SALES, SOURCE_SCHEMA
 from starloom.session import new_work_dir
 
 ROW = ("B1", "D1", "Brand-K1", 5, 1, "DT20240101", 1, 1, 2024, "x", None)
@@ -30,3 +31,13 @@ def test_spellings_of_all_ids_are_counted_in_one_pass(spark):
     found = repair.spellings_to_replace(spark.read.parquet(folder), ("branch_id", "dealer_id"))
     assert sorted(map(tuple, found.collect())) == [("branch_id", "b2", "B2"), ("branch_id", "br1", "BR1"), ("dealer_id", "D1", "d1")]
     assert plan(found).count("Relation [") == 1
+
+
+def test_only_few_key_combinations_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(facts, "BROADCAST_COMBINATIONS", 2)
+    stored = spark.createDataFrame([(1, 1, 1.0, 1, 1, None, 1), (2, 1, 2.0, 2, 1, 1, 1)], FACT_SALES.schema)
+    row = (3, 1, 3.0, 1, 1, None, 1)
+    for rows, broadcast in ((2, True), (3, False)):
+        merged = facts.replace_grain(stored, spark.createDataFrame([row] * rows, FACT_SALES.schema), FACT_SALES)
+        assert sorted(r.revenue for r in merged.collect()) == [2] + [3] * rows
+        assert ("strategy=broadcast" in plan(merged)) == broadcast

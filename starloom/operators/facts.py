@@ -64,9 +64,10 @@ def replace_grain(stored: DataFrame, batch: DataFrame, spec: FactSpec) -> DataFr
 
 def with_bucket(df: DataFrame, spec: FactSpec) -> DataFrame:
     """Add the storage bucket and cluster rows by it, so each bucket is written
-    by as few tasks as possible. Range partitioning on the bucket and the other
-    keys splits a bucket holding many rows over several tasks."""
-    return df.withColumn(BUCKET_COLUMN, date_bucket(spec)).repartitionByRange(F.col(BUCKET_COLUMN), *(F.col(k) for k in spec.keys))
+    by as few tasks as possible. Adaptive execution splits a bucket holding many
+    rows over several tasks. No range boundaries are sampled, which would compute
+    the rows twice."""
+    return df.withColumn(BUCKET_COLUMN, date_bucket(spec)).hint("rebalance", F.col(BUCKET_COLUMN))
 
 
 def touched_buckets(date_keys: list[int], spec: FactSpec) -> list[str]:

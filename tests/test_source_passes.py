@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from starloom.operators import facts
-from starloom.plans import quality, repair
-from starloom.schema import FACT_SALES, SOURCE_SCHEMA
+from starloom.plans import gold, quality, repair
+from starloom.schema import DIM_BRANCH, FACT_SALES, SOURCE_SCHEMA
 from starloom.session import new_work_dir
+from starloom.sources.warehouse import Warehouse
 
 ROW = ("B1", "D1", "Brand-K1", 5, 1, "DT20240101", 1, 1, 2024, "x", None)
 
@@ -33,6 +34,16 @@ def test_spellings_of_all_ids_are_counted_in_one_pass(spark):
     assert plan(found).count("Relation [") == 1
 
 
+def test_members_are_found_in_one_pass_over_the_batch(spark, monkeypatch):
+    folder, given = new_work_dir(spark, "members"), []
+    spark.createDataFrame([ROW], SOURCE_SCHEMA).write.parquet(folder)
+    upsert = gold.upsert_dimension
+    monkeypatch.setattr(gold, "upsert_dimension", lambda stored, members, spec: given.append(members) or upsert(stored, members, spec))
+    found = gold.load_dimension(Warehouse(spark, new_work_dir(spark, "one-pass")), spark.read.parquet(folder), DIM_BRANCH)
+    assert [tuple(r) for r in found.collect()] == [("B1", "x", 1)]
+    assert "Relation [" not in plan(given[0])
+
+
 def test_only_few_key_combinations_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(facts, "BROADCAST_COMBINATIONS", 2)
     stored = spark.createDataFrame([(1, 1, 1.0, 1, 1, None, 1), (2, 1, 2.0, 2, 1, 1, 1)], FACT_SALES.schema)
@@ -41,3 +52,8 @@ def test_only_few_key_combinations_are_broadcast(spark, monkeypatch):
         merged = facts.replace_grain(stored, spark.createDataFrame([row] * rows, FACT_SALES.schema), FACT_SALES)
         assert sorted(r.revenue for r in merged.collect()) == [2] + [3] * rows
         assert ("strategy=broadcast" in plan(merged)) == broadcast
+
+
+def test_rows_are_dealt_to_buckets_without_sampling_them_first(spark):
+    dealt = plan(facts.with_bucket(spark.createDataFrame([], FACT_SALES.schema), FACT_SALES))
+    assert "RepartitionByExpression" not in dealt

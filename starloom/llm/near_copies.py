@@ -46,6 +46,10 @@ RUNTIME_FILTER = {
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
 }
 
+# Whole texts pass through the executor's and the Python worker's memory in
+# batches. Spark's default of 10,000 rows can take a large part of both.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(TEXTS_AT_ONCE)}
+
 
 def shingles(text: str | None, size: int, words: WordHashes) -> np.ndarray:
     """Sorted hashes of a text's distinct word n-grams, or of all its words if
@@ -217,7 +221,7 @@ def _links(documents: DataFrame, parts: DataFrame, size: int, percent: int) -> D
     members = grouped.join(tokens, "doc").join(centre, "group")
     off = F.concat(F.array_except("tokens", "centre"), F.array_except("centre", "tokens"))
     members_path = new_work_dir(spark, "members")
-    with _settings(spark, RUNTIME_FILTER):
+    with _settings(spark, RUNTIME_FILTER | SMALL_BATCHES):
         members.select("group", "doc", F.size("tokens").alias("n"), off.alias("off")).write.parquet(members_path)
     members = spark.read.parquet(members_path)
 
@@ -280,7 +284,8 @@ def near_copies(df: DataFrame, size: int = 5, percent: int = 80, id_col: str = "
             yield pd.DataFrame(rows, columns=["doc", "same", "n", "level", "cut", "parts"]).astype({"doc": "Int64"})
 
     path = new_work_dir(spark, "parts")
-    source.mapInPandas(cut, "doc long, same long, n long, level int, cut long, parts array<long>").write.parquet(path)
+    with _settings(spark, SMALL_BATCHES):
+        source.mapInPandas(cut, "doc long, same long, n long, level int, cut long, parts array<long>").write.parquet(path)
     levels = spark.read.parquet(path)
     found = levels.where("level = 0")  # one row for every row of df
     # Equal texts are one document from here on, the one with the smallest id.

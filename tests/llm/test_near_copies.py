@@ -81,3 +81,13 @@ def test_a_text_inside_a_much_longer_one(spark):
     rows = [(1, " ".join(words)), (2, " ".join(words[:25])), (3, " ".join(words[:14]))]
     found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 1, 60).collect()
     assert {r[0]: (r[1], r[2]) for r in found} == expected(rows, 1, 60) == {1: (40, 1), 2: (25, 1), 3: (14, 3)}
+
+
+def test_python_workers_get_few_texts_at_once(spark, monkeypatch):
+    key, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    rows = spark.createDataFrame([(1, "a b c"), (2, "a b c")], "doc_id long, text string")
+    before, to_python = spark.conf.get(key), type(rows).mapInPandas
+    monkeypatch.setattr(type(rows), "mapInPandas", lambda self, *args: seen.append(spark.conf.get(key)) or to_python(self, *args))
+    assert {r.component_id for r in near_copies(rows).collect()} == {1}
+    assert seen[0] == str(module.TEXTS_AT_ONCE)
+    assert spark.conf.get(key) == before

@@ -16,9 +16,11 @@ def mix(a: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
-    """Word (bytes) to its 64-bit hash, remembering up to ``limit`` words."""
+    """Word (bytes) to its 64-bit hash, remembering up to ``limit`` words. The
+    frequent ones come early; remembering many more takes memory in every
+    Python worker and saves no time."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 50_000):
         super().__init__()
         self.limit = limit
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +38,13 @@ def score_quality(df: DataFrame, weights: np.ndarray | None, text_col: str = "te
     if weights is None:
         return df.withColumn(score_col, F.lit(0.5))
     shared = df.sparkSession.sparkContext.broadcast(weights)
+    features = NgramFeatures()  # every task gets a copy of its own
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        features = NgramFeatures()
-        for texts in batches:
-            yield pd.Series([probability(shared.value, features.of(t or ""), NOTHING) for t in texts], dtype="float64")
+    # Arrow would hand over 10,000 whole texts at a time, which take much memory
+    # in the executor and its Python worker. Without it, Spark passes 100.
+    @F.udf("double", useArrow=False)
+    def score(text: str | None) -> float:
+        return probability(shared.value, features.of(text or ""), NOTHING)
 
     return df.withColumn(score_col, score(F.col(text_col)))
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from starloom.llm import quality, toxicity
+from starloom.llm.linear_text import BITS, NgramFeatures
 
 
 def test_held_out_quality(spark, data_root):
@@ -35,3 +39,19 @@ def test_odd_rows_and_nothing_to_learn_from(spark, odd, odd_rows, empty):
     models = toxicity.fit_chain(labels, odd, ["toxic"])
     assert toxicity.score_toxicity(odd, models, ["toxic"]).count() == len(odd_rows)
     assert toxicity.score_toxicity(odd, toxicity.fit_chain(labels, empty, ["toxic"]), ["toxic"]).agg(F.max("p_toxic")).first()[0] == 0
+
+
+def test_quality_scores_few_texts_at_once(odd, capsys):
+    quality.score_quality(odd, np.zeros(2**BITS + 1)).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_remembered_words_take_little_memory():
+    features = NgramFeatures()
+    tracemalloc.start()
+    for i in range(0, 300_000, 1_000):
+        features.of(" ".join(f"word{k}" for k in range(i, i + 1_000)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 20e6

@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import new_work_dir, python_batches, session_settings
+
+TEXTS_AT_ONCE = 500
 CHARS_PER_EDIT = 20
 MIN_ITEM_CHARS = 25  # shorter items can be everyday phrases: no edits, and marked
 BLOCK_CHARS = 20_000_000  # characters of benchmark text that one pass looks for
@@ -118,18 +121,19 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
     whole words without edits and marked as ``short``: they may be everyday
     phrases. Items that are null or have no words are not looked for. A large benchmark is searched for in blocks
     of ``BLOCK_CHARS`` characters, one pass over the texts each, so what is
-    sent to the executors stays bounded.
+    sent to the executors stays bounded. The search runs when this is called;
+    what it finds is small and stored.
     """
     source = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where(F.length("text") > 0)
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     schema = f"id {source.schema['id'].dataType.simpleString()}, {item_col} {items.schema['item'].dataType.simpleString()}, edits int, first_word int, end_word int, short boolean"
-    leaks = None
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, "leaks")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         wanted = [(r["item"], n) for r in rows if (n := normalise(r["text"]))]
-        shared = df.sparkSession.sparkContext.broadcast(wanted)
+        shared = spark.sparkContext.broadcast(wanted)
 
         def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             items = ItemSearch(shared.value)
@@ -140,9 +144,10 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
                     found += [(i, key, edits, words.count(" ", 0, a + 1), words.count(" ", 0, b) + 1, not edits and b - a < MIN_ITEM_CHARS) for key, edits, a, b in items.search(words)]
                 yield pd.DataFrame(found, columns=["id", item_col, "edits", "first_word", "end_word", "short"])
 
-        part = source.mapInPandas(scan, schema)
-        leaks = part if leaks is None else leaks.unionByName(part)
-    return leaks.withColumnRenamed("id", id_col)
+        with session_settings(spark, python_batches(TEXTS_AT_ONCE)):
+            source.mapInPandas(scan, schema).write.mode("append").parquet(path)
+        shared.destroy()
+    return spark.read.parquet(path).withColumnRenamed("id", id_col)
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ No pair of documents is compared without a reason:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 from itertools import chain
 
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import smallest_reachable
 from starloom.llm.hashing import WordHashes, mix, sequence_hashes
-from starloom.session import new_work_dir
+from starloom.session import new_work_dir, python_batches, session_settings
 
 BLOCK = 1_000  # members of a group that are compared with each other at once
 BUCKET_ROWS = 20_000  # rows that a task compares at once
@@ -46,10 +45,6 @@ RUNTIME_FILTER = {
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
 }
 
-# Whole texts pass through the executor's and the Python worker's memory in
-# batches. Spark's default of 10,000 rows can take a large part of both.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(TEXTS_AT_ONCE)}
-
 
 def shingles(text: str | None, size: int, words: WordHashes) -> np.ndarray:
     """Sorted hashes of a text's distinct word n-grams, or of all its words if
@@ -149,19 +144,6 @@ def _open_blocks(asking: pd.DataFrame, members: pd.DataFrame, less: int, more: i
     return _forest(more * differ <= less * (own["n"].to_numpy()[:, None] + sizes), own["doc"].to_numpy(), members["doc"].to_numpy())
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Run an action under other session settings."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def _block_pairs(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The unlinked documents of the groups stored at ``path``, and all members
     of their groups, both cut into blocks and repeated for each block of the
@@ -221,7 +203,7 @@ def _links(documents: DataFrame, parts: DataFrame, size: int, percent: int) -> D
     members = grouped.join(tokens, "doc").join(centre, "group")
     off = F.concat(F.array_except("tokens", "centre"), F.array_except("centre", "tokens"))
     members_path = new_work_dir(spark, "members")
-    with _settings(spark, RUNTIME_FILTER | SMALL_BATCHES):
+    with session_settings(spark, RUNTIME_FILTER | python_batches(TEXTS_AT_ONCE)):
         members.select("group", "doc", F.size("tokens").alias("n"), off.alias("off")).write.parquet(members_path)
     members = spark.read.parquet(members_path)
 
@@ -284,7 +266,7 @@ def near_copies(df: DataFrame, size: int = 5, percent: int = 80, id_col: str = "
             yield pd.DataFrame(rows, columns=["doc", "same", "n", "level", "cut", "parts"]).astype({"doc": "Int64"})
 
     path = new_work_dir(spark, "parts")
-    with _settings(spark, SMALL_BATCHES):
+    with session_settings(spark, python_batches(TEXTS_AT_ONCE)):
         source.mapInPandas(cut, "doc long, same long, n long, level int, cut long, parts array<long>").write.parquet(path)
     levels = spark.read.parquet(path)
     found = levels.where("level = 0")  # one row for every row of df

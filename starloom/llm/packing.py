@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.known_words import KnownWords
-from starloom.session import new_work_dir
+from starloom.session import new_work_dir, python_batches, session_settings
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
@@ -262,7 +262,8 @@ def pack(df: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, id
     """
     spark = df.sparkSession
     path = new_work_dir(spark, "token-pieces")
-    token_pieces(df, tokenizer_path, capacity, id_col, text_col).write.parquet(path)
+    with session_settings(spark, python_batches(TEXTS_AT_ONCE)):
+        token_pieces(df, tokenizer_path, capacity, id_col, text_col).write.parquet(path)
     pieces = spark.read.parquet(path).withColumn("slice", F.pmod(F.xxhash64("id", "piece"), F.lit(SLICES)))
     # At most capacity * SLICES rows, whatever the number of pieces.
     counted = pieces.groupBy("length", "slice").count().toPandas().sort_values(["length", "slice"])

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.hashing import mix
-from starloom.session import new_work_dir
+from starloom.session import new_work_dir, python_batches, session_settings
 
 LENGTH = 200  # bytes of a string that may occur only once
 WINDOW = 64  # starts that can share a sample; their flags fit one long
@@ -124,7 +124,8 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     shared = shared.withColumn("copies", F.sum("times").over(same_stretch)).withColumn("copy", F.row_number().over(same_stretch.orderBy("row", "place")))
     shared = shared.withColumn("settled", F.expr("copies > 1 or times = 0")).withColumn("compare", (F.min("copies").over(same_core) == 1) & F.expr("copy = 1 and times > 0"))
     path = new_work_dir(spark, "shared-samples")
-    shared.select("core", "row", "place", "settled", "compare").write.parquet(path)
+    with session_settings(spark, python_batches(TEXTS_AT_ONCE)):
+        shared.select("core", "row", "place", "settled", "compare").write.parquet(path)
     shared = spark.read.parquet(path)
 
     all_starts = F.expr(f"shiftrightunsigned(-1L, {WINDOW - 1} - cast(place % {WINDOW} as int))")
@@ -148,15 +149,17 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     each = each.select("core", "row", "first", "settled", "i", F.xxhash64(F.col("back") - F.col("i"), F.substring("around", F.col("i") + 1, F.lit(LENGTH - CORE))).alias("string"))
     each = each.withColumn("n", F.count("*").over(Window.partitionBy("core", "string"))).where("n > 1 and not settled")
     compared = each.groupBy("core", "row", "first").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("bits")).select("row", "first", "bits")
-    return settled.unionByName(compared)
+    path = new_work_dir(spark, "compared-strings")
+    with session_settings(spark, python_batches(TEXTS_AT_ONCE)):
+        compared.write.parquet(path)
+    return settled.unionByName(spark.read.parquet(path))
 
 
-def _covered(size: int, starts: list) -> np.ndarray:
+def _covered(size: int, first: list[int] | None, bits: list[int] | None) -> np.ndarray:
     """Which bytes of a text lie in a repeated string."""
-    if starts is None or not len(starts):
+    if not first:
         return np.zeros(size, bool)
-    first = np.array([s["first"] for s in starts], np.int64)
-    bits = np.array([s["bits"] for s in starts], np.int64).view(np.uint64)
+    first, bits = np.array(first, np.int64), np.array(bits, np.int64).view(np.uint64)
     k, i = np.nonzero(bits[:, None] >> np.arange(WINDOW, dtype=np.uint64) & np.uint64(1))
     change = np.bincount(first[k] + i, minlength=size + 1) - np.bincount(first[k] + i + LENGTH, minlength=size + 1)
     return np.cumsum(change[:size]) > 0
@@ -181,19 +184,18 @@ def remove_repeated(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = source.select(row.alias("row"), F.col(text_col).alias("text"))
     starts = repeated_starts(texts).groupBy(F.col("row").alias("row key")).agg(F.collect_list(F.struct("first", "bits")).alias("row starts"))
 
-    @F.pandas_udf("text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        found = []
-        for text, repeated in zip(texts, starts, strict=True):
-            data = _bytes(text)
-            out = _covered(len(data), repeated)
-            kept = data[~out].tobytes()
-            spans = int((out[1:] & ~out[:-1]).sum() + out[:1].sum())
-            found.append((kept.decode("utf-8", "ignore"), len(data), int(out.sum()), spans, hashlib.sha256(kept).hexdigest()))
-        return pd.DataFrame(found, columns=["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    # Without Arrow, Spark passes 100 texts at a time instead of 10,000, which
+    # would take much memory in the executor and its Python worker.
+    @F.udf("text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string", useArrow=False)
+    def cut(text: str, first: list[int] | None, bits: list[int] | None) -> tuple:
+        data = _bytes(text)
+        out = _covered(len(data), first, bits)
+        kept = data[~out].tobytes()
+        spans = int((out[1:] & ~out[:-1]).sum() + out[:1].sum())
+        return kept.decode("utf-8", "ignore"), len(data), int(out.sum()), spans, hashlib.sha256(kept).hexdigest()
 
     # Names with a space, so that no column of df clashes with them.
-    cleaned = source.withColumn("row key", row).join(starts, "row key", "left").withColumn("repeats", cut(text_col, "row starts"))
+    cleaned = source.withColumn("row key", row).join(starts, "row key", "left").withColumn("repeats", cut(text_col, "row starts.first", "row starts.bits"))
     kept = [F.col("repeats.text").alias(c) if c == text_col else F.col(c) for c in df.columns if c != "repeats"]
     return cleaned.select(*kept, F.col("repeats").dropFields("text").alias("repeats"))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,26 @@ def build_session(master: str | None = None, app_name: str = "starloom", **conf:
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Run an action under other session settings."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def python_batches(rows: int) -> dict[str, str]:
+    """Settings that pass so many rows at a time to Python. Whole texts take
+    memory in the executor and in its Python worker, and both keep it for later
+    jobs; Spark's default of 10,000 rows can take a large part of it."""
+    return {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows)}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -48,3 +48,17 @@ def test_leaks_are_dropped_by_text_not_by_id(spark, data_root):
     kept = corpus_pipeline.drop_leaks(spark, docs, tables)
     assert kept.columns == docs.columns
     assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted([rows[1], *rows[3:]], key=str)
+
+
+def test_whole_texts_reach_python_in_small_batches(spark, data_root, odd_rows, tokenizer_dir, monkeypatch, capsys):
+    key, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    docs = spark.createDataFrame([(*r[:2], None, None, None) for r in odd_rows], SCHEMA)
+    before, to_python = spark.conf.get(key), type(docs).mapInPandas
+    monkeypatch.setattr(type(docs), "mapInPandas", lambda self, *args: seen.append(int(spark.conf.get(key))) or to_python(self, *args))
+    for stage in (corpus_pipeline.drop_leaks, corpus_pipeline.pack_sequences):
+        stage(spark, docs, f"{data_root}/sf0.001")
+    assert len(seen) == 2 and max(seen) <= 2_000
+    assert spark.conf.get(key) == before
+    corpus_pipeline.cut_repeated_passages(spark, docs, "").explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan

clean_source_sales: remove repeated records after the shuffle, without date columns

Symptom: Cleaning 40 million source rows on 8 cores with 4 GB spilled 2,577 MB to disk while repeated records were removed.
Evidence: All of the spill came from the step before the shuffle: almost every record differs, so each task held nearly its whole input in a hash table and passed on 99% of it.
Fix: Records are dealt out by their values first and compared once, within their partition; date_id, day, month and year follow from the sale day and are added afterwards instead of being held and shuffled.
Effect: at 1 GB of input CPU 1699 -> 1521 s, shuffle 3.54 -> 2.88 GB, spill 1.83 -> 0.00 GB, read 2.67 -> 2.66 GB, longest task 64 -> 36 s, peak JVM execution memory of a task 974 -> 336 MB; at 6 GB of input CPU 6790 -> 6292 s, shuffle 21.31 -> 17.69 GB, spill 15.61 -> 0.00 GB, read 20.27 -> 20.71 GB, longest task 69 -> 38 s, peak JVM execution memory of a task 1346 -> 604 MB; with hot keys, at 1 GB of input CPU 1409 -> 1468 s, shuffle 3.57 -> 2.85 GB, spill 1.90 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 61 -> 32 s, peak JVM execution memory of a task 974 -> 336 MB.

@@ -19,6 +19,7 @@ from starloom.sources.warehouse import Warehouse
 CLEAN_TABLE = "clean_sales"
 UNUSABLE_TABLE = "unusable_sales"
 ID_COLUMNS = ("branch_id", "dealer_id", "model_id")
+DATE_COLUMNS = ("date_id", "day", "month", "year")
 TEXT_COLUMNS = tuple(f.name for f in SOURCE_SCHEMA.fields if f.dataType.typeName() == "string")
 
 
@@ -35,6 +36,16 @@ def spellings_to_replace(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return spellings.select("_column", "_spelling", best.alias("_best")).where("_spelling <> _best")
 
 
+def without_repeats(records: DataFrame) -> DataFrame:
+    """Equal records once, NULL equal to NULL.
+
+    Few records repeat, so removing repeats before the shuffle as well would make
+    each task hold nearly all records of its input and save little. Records are
+    dealt out by their values first; a task then holds only those of its partition.
+    """
+    return records.repartition(*records.columns).distinct()
+
+
 def clean_source_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows fit for analysis: trimmed texts, one spelling per id, date
     columns that agree, and no repeated record. Rows with oversized values or
@@ -46,7 +57,14 @@ def clean_source_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     undated = dated.where("_day is null").select(*SOURCE_COLUMNS, F.lit("no real sale day").alias("reason"))
     too_long = oversized.select(*SOURCE_COLUMNS, F.concat(F.lit("oversized "), "offending_column").alias("reason"))
 
-    rows = dated.where("_day is not null").withColumns(
+    # The date columns follow from the day, so they are added last and no step holds them.
+    rows = dated.where("_day is not null").drop(*DATE_COLUMNS)
+    clean, replaced = rows, spellings_to_replace(rows, ID_COLUMNS).checkpoint(eager=True)
+    for column in ID_COLUMNS:
+        own = replaced.where(F.col("_column") == column).select(F.col("_spelling").alias(column), "_best")
+        clean = clean.join(bounded_broadcast(own), column, "left")
+        clean = clean.withColumn(column, F.coalesce("_best", column)).drop("_best")
+    clean = without_repeats(clean).withColumns(
         {
             "date_id": F.concat(F.lit("DT"), F.date_format("_day", "yyyyMMdd")),
             "year": F.year("_day"),
@@ -54,12 +72,7 @@ def clean_source_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
             "day": F.dayofmonth("_day"),
         }
     )
-    clean, replaced = rows, spellings_to_replace(rows, ID_COLUMNS).checkpoint(eager=True)
-    for column in ID_COLUMNS:
-        own = replaced.where(F.col("_column") == column).select(F.col("_spelling").alias(column), "_best")
-        clean = clean.join(bounded_broadcast(own), column, "left")
-        clean = clean.withColumn(column, F.coalesce("_best", column)).drop("_best")
-    wh.replace_all({CLEAN_TABLE: clean.select(*SOURCE_COLUMNS).distinct(), UNUSABLE_TABLE: undated.unionByName(too_long)})
+    wh.replace_all({CLEAN_TABLE: clean.select(*SOURCE_COLUMNS), UNUSABLE_TABLE: undated.unionByName(too_long)})
     return wh.read(CLEAN_TABLE, SOURCE_SCHEMA)
 
 

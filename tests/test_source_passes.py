@@ -34,6 +34,20 @@ def test_spellings_of_all_ids_are_counted_in_one_pass(spark):
     assert plan(found).count("Relation [") == 1
 
 
+def test_repeats_are_removed_after_the_shuffle_without_date_columns(spark, monkeypatch):
+    folder, written, replace_all = new_work_dir(spark, "repeats"), {}, Warehouse.replace_all
+    unnamed = (None, None, None, None, None, None, 2, 1, 2024, None, None)
+    same_day = ("b1 ", *ROW[1:5], "no day", *ROW[6:])
+    rows = [ROW, ROW, same_day, unnamed, unnamed, (*ROW[:9], None, "x"), (*ROW[:5], None, 31, 2, 2024, "x", None)]
+    spark.createDataFrame(rows, SOURCE_SCHEMA).write.parquet(f"{folder}/cars_data.parquet")
+    monkeypatch.setattr(Warehouse, "replace_all", lambda wh, tables: written.update(tables) or replace_all(wh, tables))
+    clean = repair.clean_source_sales(spark, folder)
+    expected = [ROW, (*unnamed[:5], "DT20240102", *unnamed[6:]), (*ROW[:9], None, "x")]
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, expected))
+    removal = plan(written[repair.CLEAN_TABLE]).partition("Aggregate [")[2].splitlines()
+    assert "date_id" not in removal[0].partition("]")[0] and "RepartitionByExpression" in removal[1]
+
+
 def test_members_are_found_in_one_pass_over_the_batch(spark, monkeypatch):
     folder, given = new_work_dir(spark, "members"), []
     spark.createDataFrame([ROW], SOURCE_SCHEMA).write.parquet(folder)

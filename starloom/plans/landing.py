stream_landed_files: read landed lines once for each thing known by file

Symptom: A micro-batch read its kept lines seven times and its parsed lines again for every table it stored.
Evidence: The dataset and the latest delivery of each file were computed once to count them and again for every join; looking up stored rows read all parsed lines although nothing was stored yet.
Fix: Both results are stored when first found, one row per file. New paths and deliveries come from a list of files instead of the lines, stored rows are looked up only where the table exists, and loaded deliveries are broadcast after a count instead of shuffling the lines.
Effect: at 1 GB of input CPU 924 -> 932 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 4.70 GB, longest task 35 -> 47 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4328 -> 4042 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 62.79 -> 28.35 GB, longest task 71 -> 101 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1137 -> 967 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 4.70 GB, longest task 47 -> 43 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -86,7 +86,8 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame,
     loaded = wh.read(DELIVERIES_TABLE, DELIVERIES_SCHEMA).groupBy("file_path").agg(
         F.max("landed_at").alias("_loaded_at")
     )
-    fresh = latest.join(loaded, "file_path", "left").where(
+    # Broadcast, so that the lines are not shuffled to look up their file.
+    fresh = latest.join(bounded_broadcast(loaded), "file_path", "left").where(
         F.col("_loaded_at").isNull()
         | (F.col("landed_at") > F.col("_loaded_at"))
         | (F.lit(continued) & (F.col("landed_at") == F.col("_loaded_at")))
@@ -94,22 +95,27 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame,
     fresh = fresh.withColumn("_goes_on", F.coalesce(F.col("landed_at") == F.col("_loaded_at"), F.lit(False))).drop("_loaded_at")
     parsed = parse_lines(fresh, dataset_delimiters(datasets)).withColumn(FOLDER, F.expr(FOLDER_SQL))
     parsed = parsed.checkpoint(eager=True)
-    touched = parsed.select(FOLDER, "dataset_id").distinct().collect()
+    # One row per file: all that is known by file is read from here, not from the lines.
+    files = parsed.select(FOLDER, *DELIVERIES_SCHEMA.fieldNames(), "_goes_on").distinct().checkpoint(eager=True)
+    touched = files.select(FOLDER, "dataset_id").distinct().collect()
     if not touched:
         return []
     folders = sorted({r[FOLDER] for r in touched})
     dataset_parts = sorted({r["dataset_id"] for r in touched})
-    new_paths = parsed.where(~F.col("_goes_on")).select("file_path").distinct()
+    new_paths = files.where(~F.col("_goes_on")).select("file_path")
+    more_files = files.where("_goes_on").select("file_path")
     more_lines = parsed.where("_goes_on").select("file_path", "line_number").distinct()
 
     def merged(table: str, schema: T.StructType, new_rows: DataFrame, part: str, parts: list[str], part_of) -> DataFrame:
-        stored = wh.read_parts(table, schema, parts).join(bounded_broadcast(new_paths), "file_path", "left_anti")
-        if continued:
-            # Deliveries are listed by path, all else by line.
-            again = more_lines if "line_number" in schema.fieldNames() else more_lines.select("file_path").distinct()
-            stored = stored.join(again, again.columns, "left_anti").select(*schema.fieldNames())
-        both = stored.unionByName(new_rows.select(*schema.fieldNames()))
-        return both.withColumn(part, part_of).repartition(part)
+        rows = new_rows.select(*schema.fieldNames())
+        if wh.exists(table):
+            stored = wh.read_parts(table, schema, parts).join(bounded_broadcast(new_paths), "file_path", "left_anti")
+            if continued:
+                # Deliveries are listed by path, all else by line.
+                again = more_lines if "line_number" in schema.fieldNames() else more_files
+                stored = stored.join(again, again.columns, "left_anti")
+            rows = stored.select(*schema.fieldNames()).unionByName(rows)
+        return rows.withColumn(part, part_of).repartition(part)
 
     accepted = parsed.where(F.col("kind") == ACCEPTED)
     rejected = parsed.where(F.col("kind") == REJECTED)
@@ -129,7 +135,7 @@ def ingest_new_deliveries(wh: Warehouse, lines: DataFrame, datasets: DataFrame,
     )
     records += wh.stage_parts(
         DELIVERIES_TABLE,
-        merged(DELIVERIES_TABLE, DELIVERIES_SCHEMA, parsed.select(*DELIVERIES_SCHEMA.fieldNames()).distinct(), DATASET_PART, dataset_parts, by_dataset),
+        merged(DELIVERIES_TABLE, DELIVERIES_SCHEMA, files, DATASET_PART, dataset_parts, by_dataset),
         DATASET_PART,
         dataset_parts,
     )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from starloom.operators import facts
 from starloom.plans import gold, quality, repair
 from starloom.schema import DIM_BRANCH, FACT_SALES, SOURCE_SCHEMA
 from starloom.session import new_work_dir
+from starloom.sources.landing import latest_deliveries, match_datasets
+from starloom.sources.tables import LANDED_LINES_SCHEMA, SOURCE_DATASETS_SCHEMA
 from starloom.sources.warehouse import Warehouse
 
 ROW = ("B1", "D1", "Brand-K1", 5, 1, "DT20240101", 1, 1, 2024, "x", None)
@@ -48,6 +52,16 @@ def test_repeats_are_removed_after_the_shuffle_without_date_columns(spark, monke
     assert "date_id" not in removal[0].partition("]")[0] and "RepartitionByExpression" in removal[1]
 
 
+def test_lines_are_not_read_again_for_what_is_known_by_file(spark):
+    folder, day = new_work_dir(spark, "lines"), datetime(2024, 1, 1)
+    lines = [("a/1", 1, "old", day), ("a/1", 1, "new", day.replace(day=2)), ("b/1", 1, "other", day), ("a/2", 1, None, None), (None, 1, "x", day)]
+    spark.createDataFrame(lines, LANDED_LINES_SCHEMA).write.parquet(folder)
+    datasets = spark.createDataFrame([("a", "a/", ",", False, ["branch_id"], True)], SOURCE_DATASETS_SCHEMA)
+    latest = latest_deliveries(match_datasets(spark.read.parquet(folder), datasets))
+    assert sorted(map(tuple, latest.select("line", "dataset_id").collect())) == [("new", "a"), ("other", None)]
+    assert plan(latest).count("Relation [") == 1
+
+
 def test_members_are_found_in_one_pass_over_the_batch(spark, monkeypatch):
     folder, given = new_work_dir(spark, "members"), []
     spark.createDataFrame([ROW], SOURCE_SCHEMA).write.parquet(folder)
